@@ -5,9 +5,11 @@ lexicon word that starts there, else one character. A regex alternation whose
 branches form a trie does exactly this inside Java's backtracking matcher: each
 branch prefers its longer continuation (greedy optional groups) and falls back
 to a shorter word only where one ends, and sibling branches start with
-different characters, so at most one is ever tried per level. Matching costs
-O(longest word) per position and the whole segmentation stays one
-``regexp_extract_all`` call, with no Python in the data path.
+different characters. Java tries alternatives one at a time, so wide
+alternations are split into a balanced tree guarded by first-character range
+lookaheads; a position then costs O(log branches + longest word) steps. The
+whole segmentation stays one ``regexp_extract_all`` call, with no Python in the
+data path.
 
 Only words made entirely of Han characters can match inside a Han run, and
 one-character words change nothing (the fallback is one character), so the
@@ -25,6 +27,9 @@ from .sidedata import bounded_rows
 # Largest number of multi-character Han words compiled into one pattern.
 MAX_LEXICON_WORDS = 400_000
 
+# Alternations with more branches than this are split by first character.
+_FANOUT = 8
+
 _END = ""
 
 
@@ -32,16 +37,33 @@ class LexiconTooLarge(ValueError):
     """Raised when a lexicon exceeds the compiled-pattern size limit."""
 
 
+def _cp(ch: str) -> str:
+    return "\\x{%x}" % ord(ch)
+
+
+def _alternation(branches: list[tuple[str, str]]) -> str:
+    """Alternation of (first character, branch regex) pairs sorted by character."""
+    if len(branches) <= _FANOUT:
+        return "|".join(b for _, b in branches)
+    mid = len(branches) // 2
+    halves = []
+    for part in (branches[:mid], branches[mid:]):
+        lo, hi = part[0][0], part[-1][0]
+        guard = "(?=[" + _cp(lo) + ("-" + _cp(hi) if hi != lo else "") + "])"
+        halves.append(guard + "(?:" + _alternation(part) + ")")
+    return "|".join(halves)
+
+
 def _branch(ch: str, node: dict) -> str:
     children = sorted(k for k in node if k != _END)
     if not children:
         return ch
-    alts = [_branch(c, node[c]) for c in children]
+    alts = [(c, _branch(c, node[c])) for c in children]
     if _END in node:
-        return ch + "(?:" + "|".join(alts) + ")?"
+        return ch + "(?:" + _alternation(alts) + ")?"
     if len(alts) == 1:
-        return ch + alts[0]
-    return ch + "(?:" + "|".join(alts) + ")"
+        return ch + alts[0][1]
+    return ch + "(?:" + _alternation(alts) + ")"
 
 
 def trie_regex(words) -> str | None:
@@ -60,7 +82,8 @@ def trie_regex(words) -> str | None:
         node[_END] = True
     if not root:
         return None
-    return "(?:" + "|".join(_branch(c, root[c]) for c in sorted(root)) + ")"
+    branches = [(c, _branch(c, root[c])) for c in sorted(root)]
+    return "(?=\\p{IsHan})(?:" + _alternation(branches) + ")"
 
 
 class Lexicon:
