@@ -34,7 +34,7 @@ WHERE l.side = 'left' AND r.side = 'right'
 
 COSINE_SIMILARITY_SQL = """
 SELECT pair_id,
-  CASE WHEN a IS NULL OR b IS NULL OR len(a) <> len(b) OR list_contains(a, NULL) OR list_contains(b, NULL)
+  CASE WHEN a IS NULL OR b IS NULL OR len(a) <> len(b) OR list_count(a) <> len(a) OR list_count(b) <> len(b)
             OR list_sum(list_transform(a, lambda x: x::DOUBLE * x)) = 0
             OR list_sum(list_transform(b, lambda x: x::DOUBLE * x)) = 0 OR len(a) = 0 THEN NULL
        ELSE round(list_sum(list_transform(list_zip(a, b), lambda p: p[1]::DOUBLE * p[2]))
