@@ -6,24 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-
-
 def cosine(a: Column, b: Column, scale: int = 10) -> Column:
     """dot(a, b) / (|a| |b|) in double precision, rounded half-up to ``scale`` places.
 
-    Null when either vector is null, the lengths differ, an element is null or
-    a norm is zero (which covers empty vectors).
+    One pass over the paired elements accumulates the dot product and both
+    squared norms. Null when either vector is null, the lengths differ, an
+    element is null or a norm is zero (which covers empty vectors).
     """
-    da = F.transform(a, lambda x: x.cast("double"))
-    db = F.transform(b, lambda x: x.cast("double"))
-    dot = _sum(F.zip_with(da, db, lambda x, y: x * y))
-    na = F.sqrt(_sum(F.transform(da, lambda x: x * x)))
-    nb = F.sqrt(_sum(F.transform(db, lambda x: x * x)))
+    start = F.struct(F.lit(0.0).alias("d"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b"))
+    pairs = F.zip_with(a, b, lambda x, y: F.struct(x.cast("double").alias("x"), y.cast("double").alias("y")))
+    sums = F.aggregate(
+        pairs, start,
+        lambda acc, p: F.struct((acc["d"] + p["x"] * p["y"]).alias("d"), (acc["a"] + p["x"] * p["x"]).alias("a"),
+                                (acc["b"] + p["y"] * p["y"]).alias("b")),
+        lambda acc: F.when((acc["a"] > 0) & (acc["b"] > 0),
+                           F.round(acc["d"] / (F.sqrt(acc["a"]) * F.sqrt(acc["b"])), scale)))
     bad = (a.isNull() | b.isNull() | (F.size(a) != F.size(b))
            | F.exists(a, lambda x: x.isNull()) | F.exists(b, lambda x: x.isNull()))
-    return F.when(~bad & (na > 0) & (nb > 0), F.round(dot / (na * nb), scale))
+    return F.when(~bad, sums)
 
 
 def char_from_code(code: Column) -> Column:
