@@ -13,7 +13,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sidedata import BROADCAST_ROW_LIMIT, bounded_rows, broadcast_if_small
+from .sidedata import BROADCAST_ROW_LIMIT, bounded_rows
 
 # Largest stop list, in entries, held as an in-task hash set.
 MAX_INLINE_STOPWORDS = 1_000_000
@@ -23,9 +23,11 @@ class StopList:
     """A distinct set of stop words held as a one-column table ``word``."""
 
     def __init__(self, words: DataFrame):
-        self.words = words.select(F.col(words.columns[0]).alias("word")).distinct()
+        self._raw = words.select(F.col(words.columns[0]).alias("word"))
+        self.words = self._raw.distinct()
         self._inline: list[str] | None = None
         self._checked = False
+        self._small: bool | None = None
 
     @classmethod
     def from_table(cls, df: DataFrame, entry_col: str = "entry") -> "StopList":
@@ -45,10 +47,21 @@ class StopList:
 
     def remove_rows(self, terms: DataFrame, word_col: str = "word") -> DataFrame:
         """Drop term rows whose word is listed (anti join on the word)."""
-        side = broadcast_if_small(self.words.withColumnRenamed("word", word_col),
-                                  BROADCAST_ROW_LIMIT)
+        side = self.words.withColumnRenamed("word", word_col)
+        if self.is_small():
+            side = F.broadcast(side)
         return terms.join(side, on=word_col, how="left_anti")
 
+    def is_small(self) -> bool:
+        """Whether the list is within the broadcast row limit.
+
+        Counted on the raw entries, which bound the distinct words from above,
+        and never past the limit, so the check reads at most limit + 1 rows.
+        """
+        if self._small is None:
+            self._small = self._raw.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        return self._small
+
     def remove_in_arrays(self, df: DataFrame, words_col: str, out_col: str,
                          order_key: str = "line_id") -> DataFrame:
         """Filter an ARRAY<STRING> column, keeping order and repeats of the rest.

@@ -18,6 +18,7 @@ from ..functions.timeparts import utc_day
 from ..functions.tokens import java_split
 from ..operators import ranking, terms
 from ..operators.sidedata import broadcast_if_small
+from ..operators.similarity import block_cosine
 from . import inputs
 
 # Blank lines: nothing but whitespace and separators.
@@ -408,3 +409,14 @@ def sample_lines(spark: SparkSession, base: str, fraction: float = 0.01, seed: i
     lines = inputs.corpus(spark, base)
     u = (F.xxhash64(F.lit(seed), F.col("line_id")).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
     return lines.where(u < F.lit(fraction))
+
+
+# ---------------------------------------------------------------- similarity
+
+def similar_files(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """For each file, the ``n`` most similar files by cosine of cloud-term counts:
+    source_file, rank, other_file, cosine."""
+    rows = _cloud_rows(spark, base, keep=("source_file",))
+    vectors = rows.groupBy("source_file", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    top = block_cosine(vectors, "source_file", "word", "cnt", top_n=n)
+    return top.select(F.col("key_a").alias("source_file"), "rank", F.col("key_b").alias("other_file"), "cosine")

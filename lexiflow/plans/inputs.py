@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.lexicon import Lexicon
 from ..operators.stoplist import StopList
-from ..sources.tables import table
+from ..sources.tables import spread, table
 
 
 def corpus(spark: SparkSession, base: str) -> DataFrame:
     """Corpus lines: line_id, source_file, line_no, text, channel, written_at, ingested_at."""
-    return table(spark, base, "title_lines")
+    return spread(table(spark, base, "title_lines"))
 
 
 def stop_list(spark: SparkSession, base: str) -> StopList:
@@ -31,7 +31,7 @@ def lexicon_words(spark: SparkSession, base: str) -> DataFrame:
 
 def station_log(spark: SparkSession, base: str) -> DataFrame:
     """Raw station log lines: rec_id, source_file, line, logged_at, arrived_at."""
-    return table(spark, base, "station_lines")
+    return spread(table(spark, base, "station_lines"))
 
 
 def word_store(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.layouts import RECORD, render
 from ..functions.timeparts import seconds_between, utc_hour
 from ..operators import ranking, terms
+from ..operators.similarity import block_cosine
 from ..sources import records as rec
 from ..session import work_dir
 from . import inputs
@@ -242,3 +243,13 @@ def station_term_cloud(spark: SparkSession, base: str, k: int = 100) -> DataFram
                                          F.count(F.lit(1)).alias("records"))
     return ranking.top_k(scored, k, [F.col("score").desc(), F.col("word").asc()])
 
+
+
+def station_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Cosine between stations by the cloud terms of their messages: station_a, station_b, cosine."""
+    recs = unique_records(spark, base)
+    rows = terms.cloud_term_rows(recs, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
+                                 keep=("station_id",), text_col="msg")
+    vectors = rows.groupBy("station_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    pairs = block_cosine(vectors, "station_id", "word", "cnt", upper_only=True)
+    return pairs.select(F.col("key_a").alias("station_a"), F.col("key_b").alias("station_b"), "cosine")

@@ -8,3 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``{base}/{name}.parquet``; projections and filters push into the scan."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has.
+
+    A small table stored as one or two Parquet row groups scans in one or two
+    tasks, which leaves CPU-heavy segmentation on one core. Large inputs have
+    many more splits than cores and are returned untouched, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(target)
+    return df
