@@ -18,6 +18,7 @@ from ..functions.timeparts import utc_day
 from ..functions.tokens import java_split
 from ..operators import ranking, terms
 from ..operators.sidedata import broadcast_if_small
+from ..operators.graph import textrank
 from ..operators.similarity import block_cosine
 from . import inputs
 
@@ -420,3 +421,15 @@ def similar_files(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     vectors = rows.groupBy("source_file", "word").agg(F.count(F.lit(1)).alias("cnt"))
     top = block_cosine(vectors, "source_file", "word", "cnt", top_n=n)
     return top.select(F.col("key_a").alias("source_file"), "rank", F.col("key_b").alias("other_file"), "cosine")
+
+
+def textrank_keywords(spark: SparkSession, base: str, k: int = 100, window: int = 4) -> DataFrame:
+    """The ``k`` cloud terms with the highest TextRank score over the co-occurrence graph: word, score."""
+    arrays = terms.cloud_term_arrays(inputs.corpus(spark, base), inputs.stop_list(spark, base),
+                                     inputs.lexicon(spark, base))
+    arrays = arrays.checkpoint(eager=True)
+    edges = (cooccurrence_pairs(arrays, window).groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("w"))
+             .select(F.col("word_a").alias("a"), F.col("word_b").alias("b"), "w"))
+    nodes = arrays.select(F.explode("words").alias("node")).distinct()
+    scores = textrank(nodes, edges).select(F.col("node").alias("word"), "score")
+    return ranking.top_k(scores, k, [F.col("score").desc(), F.col("word").asc()])
