@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sidedata import BROADCAST_ROW_LIMIT
 
-def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+
+def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              steps_per_check: int = 5, max_checks: int = 200) -> DataFrame:
     """Scores of every node: ``node``, ``score`` DOUBLE.
 
@@ -29,13 +31,17 @@ def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                                           F.col("w").cast("double").alias("w"))))
     totals = directed.groupBy("src").agg(F.sum("w").alias("total"))
     transitions = (directed.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
-                   .repartition("src").checkpoint(eager=True))
+                   .checkpoint(eager=True))
     scores = transitions.select(F.col("src").alias("node")).distinct().withColumn("score", F.lit(1.0))
     scores = scores.checkpoint(eager=True)
+    # One score row per node: broadcast it when within the limit, so a step
+    # shuffles only the partial sums per target node.
+    small = scores.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     for _ in range(max_checks):
         previous = scores
         for _ in range(steps_per_check):
-            contrib = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
+            side = scores.withColumnRenamed("node", "src")
+            contrib = (transitions.join(F.broadcast(side) if small else side, "src")
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("c")))
             scores = contrib.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"))
         scores = scores.checkpoint(eager=True)
