@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.segment import extract_terms, tag_of, tagged, term_pattern, words_of
-from .lexicon import Lexicon
+from .lexicon import Lexicon, words_by_join
 from .stoplist import StopList
 
 
@@ -27,21 +27,34 @@ def term_words(text: Column, lexicon: Lexicon | None = None, punctuation: bool =
     return extract_terms(text, _pattern(lexicon, punctuation))
 
 
+def with_words(lines: DataFrame, lexicon: Lexicon | None, punctuation: bool, out: str = "_w",
+               text_col: str = "text", key: str = "line_id") -> DataFrame:
+    """Add ``out``, the ARRAY<STRING> of each row's terms.
+
+    A compiled lexicon (or none) is one regex pass; a table lexicon cuts Han
+    runs by joins and regroups terms by ``key``, which must be unique.
+    """
+    if lexicon is None or lexicon.compiled:
+        return lines.withColumn(out, term_words(F.col(text_col), lexicon, punctuation))
+    return words_by_join(lines, text_col, lexicon, punctuation, key, out)
+
+
 def segment_rows(lines: DataFrame, lexicon: Lexicon | None = None, punctuation: bool = True,
-                 keep: Iterable[str] = ("line_id",), text_col: str = "text") -> DataFrame:
+                 keep: Iterable[str] = ("line_id",), text_col: str = "text", key: str = "line_id") -> DataFrame:
     """One row per term: ``keep`` columns, ``pos`` (INT, 1-based), ``word``, ``tag``."""
     keep = list(keep)
-    words = term_words(F.col(text_col), lexicon, punctuation)
-    return (lines.select(*keep, F.posexplode(words).alias("_p", "word"))
+    lines = with_words(lines, lexicon, punctuation, "_w", text_col, key)
+    return (lines.select(*keep, F.posexplode("_w").alias("_p", "word"))
             .select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), "word",
                     tag_of(F.col("word")).alias("tag")))
 
 
 def segment_arrays(lines: DataFrame, lexicon: Lexicon | None = None, punctuation: bool = True,
-                   keep: Iterable[str] = ("line_id",), text_col: str = "text") -> DataFrame:
+                   keep: Iterable[str] = ("line_id",), text_col: str = "text", key: str = "line_id") -> DataFrame:
     """One row per line: ``keep`` columns and ``terms`` ARRAY<STRUCT<word, tag>>."""
     keep = list(keep)
-    return lines.select(*keep, tagged(term_words(F.col(text_col), lexicon, punctuation)).alias("terms"))
+    lines = with_words(lines, lexicon, punctuation, "_w", text_col, key)
+    return lines.select(*keep, tagged(F.col("_w")).alias("terms"))
 
 
 def drop_tags(arrays: DataFrame, tags: Iterable[str] = ("w",), terms_col: str = "terms") -> DataFrame:
@@ -53,8 +66,8 @@ def drop_tags(arrays: DataFrame, tags: Iterable[str] = ("w",), terms_col: str =
 def drop_stopwords(arrays: DataFrame, stop: StopList, terms_col: str = "terms",
                    key: str = "line_id") -> DataFrame:
     """Remove listed words from a term-array column, keeping order and repeats."""
-    with_words = arrays.withColumn("_w", words_of(F.col(terms_col)))
-    kept = stop.remove_in_arrays(with_words, "_w", "_k", order_key=key)
+    listed = arrays.withColumn("_w", words_of(F.col(terms_col)))
+    kept = stop.remove_in_arrays(listed, "_w", "_k", order_key=key)
     return kept.withColumn(terms_col, tagged(F.col("_k"))).drop("_w", "_k")
 
 
@@ -75,7 +88,7 @@ def word_count(terms: DataFrame, word_col: str = "word") -> DataFrame:
 
 def cloud_term_rows(lines: DataFrame, stop: StopList, lexicon: Lexicon | None = None,
                     min_len: int | None = 2, keep: Iterable[str] = ("line_id",),
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", key: str = "line_id") -> DataFrame:
     """Rows of cloud terms: no punctuation, no stop words, at least ``min_len`` code points.
 
     Returns ``keep`` columns and ``word``. Punctuation is left out by the regex
@@ -83,8 +96,8 @@ def cloud_term_rows(lines: DataFrame, stop: StopList, lexicon: Lexicon | None =
     input, and nothing here needs a shuffle.
     """
     keep = list(keep)
-    words = term_words(F.col(text_col), lexicon, punctuation=False)
-    rows = lines.select(*keep, F.explode(words).alias("word"))
+    lines = with_words(lines, lexicon, False, "_w", text_col, key)
+    rows = lines.select(*keep, F.explode("_w").alias("word"))
     if min_len:
         rows = min_length(rows, min_len)
     return stop.remove_rows(rows)
@@ -97,7 +110,7 @@ def cloud_term_arrays(lines: DataFrame, stop: StopList, lexicon: Lexicon | None
     keep = list(keep)
     if key not in keep:
         keep = [key] + keep
-    df = lines.select(*keep, term_words(F.col(text_col), lexicon, punctuation=False).alias("_w"))
+    df = with_words(lines, lexicon, False, "_w", text_col, key).select(*keep, "_w")
     df = stop.remove_in_arrays(df, "_w", "words", order_key=key).drop("_w")
     if min_len:
         df = df.withColumn("words", F.filter("words", lambda w: F.length(w) >= min_len))

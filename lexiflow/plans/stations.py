@@ -237,7 +237,7 @@ def station_term_cloud(spark: SparkSession, base: str, k: int = 100) -> DataFram
     """Weighted cloud of station messages: word, score (summed weight), records; top ``k`` by score."""
     recs = unique_records(spark, base)
     rows = terms.cloud_term_rows(recs, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
-                                 keep=("rec_id", "weight"), text_col="msg")
+                                 keep=("rec_id", "weight"), text_col="msg", key="rec_id")
     per_rec = rows.groupBy("word", "rec_id").agg(F.sum("weight").alias("s"))
     scored = per_rec.groupBy("word").agg(F.sum("s").cast("bigint").alias("score"),
                                          F.count(F.lit(1)).alias("records"))
@@ -249,7 +249,7 @@ def station_similarity(spark: SparkSession, base: str) -> DataFrame:
     """Cosine between stations by the cloud terms of their messages: station_a, station_b, cosine."""
     recs = unique_records(spark, base)
     rows = terms.cloud_term_rows(recs, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
-                                 keep=("station_id",), text_col="msg")
+                                 keep=("station_id",), text_col="msg", key="rec_id")
     vectors = rows.groupBy("station_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
     pairs = block_cosine(vectors, "station_id", "word", "cnt", upper_only=True)
     return pairs.select(F.col("key_a").alias("station_a"), F.col("key_b").alias("station_b"), "cosine")

@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions import records as R
 
-RECORD_COLUMNS = ("station_id", "msg", "weight")
-
-
-class MalformedLine(RuntimeError):
-    """A station log line that does not parse (raised by Spark as a task error)."""
-
-
 def _guard(line):
     # A filter condition is never pruned away, so the check runs even when a
     # query selects no weight.

@@ -98,3 +98,16 @@ def test_trie_regex_shape():
     pattern = trie_regex(DICT)
     assert pattern.startswith("(?=\\p{IsHan})")
     assert pattern.count("心理") == 1
+
+
+def test_table_lexicon_cuts_like_compiled(spark, sf0001, odd):
+    for base in (sf0001, odd):
+        entries = spark.read.parquet(f"{base}/lexicon_entries.parquet")
+        compiled = Lexicon.from_table(entries)
+        table = Lexicon.from_table(entries, max_words=10)
+        assert compiled.compiled and not table.compiled
+        lines = spark.read.parquet(f"{base}/title_lines.parquet")
+        a = terms.segment_rows(lines, compiled).collect()
+        b = terms.segment_rows(lines, table).collect()
+        assert sorted(a) == sorted(b)
+        assert len(a) > 0
