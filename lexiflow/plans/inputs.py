@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.lexicon import Lexicon
@@ -19,9 +21,27 @@ def stop_list(spark: SparkSession, base: str) -> StopList:
     return StopList.from_table(table(spark, base, "stop_entries"), "entry")
 
 
+_LEXICONS: dict = {}
+
+
 def lexicon(spark: SparkSession, base: str) -> Lexicon:
-    """The segmentation dictionary."""
-    return Lexicon.from_table(table(spark, base, "lexicon_entries"), "word")
+    """The segmentation dictionary.
+
+    A compiled lexicon is kept per session, table path and modification
+    time, so jobs run one after another compile it once.
+    """
+    path = f"{base.rstrip('/')}/lexicon_entries.parquet"
+    try:
+        stamp = os.path.getmtime(path)
+    except OSError:
+        stamp = None
+    cache_key = (spark.sparkContext.applicationId, path, stamp)
+    if stamp is not None and cache_key in _LEXICONS:
+        return _LEXICONS[cache_key]
+    built = Lexicon.from_table(table(spark, base, "lexicon_entries"), "word")
+    if stamp is not None and built.compiled:
+        _LEXICONS[cache_key] = built
+    return built
 
 
 def lexicon_words(spark: SparkSession, base: str) -> DataFrame:
