@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.layouts import RECORD, render
-from ..functions.timeparts import seconds_between, utc_hour
+from ..functions.timeparts import seconds_between, utc_day, utc_hour
 from ..operators import ranking, terms
 from ..operators.similarity import block_cosine
 from ..sources import records as rec
@@ -253,3 +253,14 @@ def station_similarity(spark: SparkSession, base: str) -> DataFrame:
     vectors = rows.groupBy("station_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
     pairs = block_cosine(vectors, "station_id", "word", "cnt", upper_only=True)
     return pairs.select(F.col("key_a").alias("station_a"), F.col("key_b").alias("station_b"), "cosine")
+
+
+def station_daily_cloud(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Per station and UTC day of logging, the ``n`` heaviest cloud terms weighted by record weight:
+    station_id, day, rank, word, score."""
+    recs = unique_records(spark, base).withColumn("day", utc_day(F.col("logged_at")))
+    rows = terms.cloud_term_rows(recs, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
+                                 keep=("station_id", "day", "weight"), text_col="msg", key="rec_id")
+    scored = rows.groupBy("station_id", "day", "word").agg(F.sum("weight").cast("bigint").alias("score"))
+    top = ranking.top_n_per_group(scored, ["station_id", "day"], [F.col("score").desc(), F.col("word").asc()], n)
+    return top.select("station_id", "day", "rank", "word", "score")

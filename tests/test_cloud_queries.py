@@ -5,10 +5,14 @@ test_segment; here its rows are loaded into DuckDB as ``seg`` and every query
 built on them is restated in SQL.
 """
 
+import json
+import re
+
 import duckdb
 import pytest
 
-from lexiflow.plans import corpus, stations, store
+from lexiflow.operators import terms
+from lexiflow.plans import corpus, inputs, stations, store
 
 from .conftest import TABLES
 from .helpers import rows_of, sql_rows
@@ -146,8 +150,6 @@ def test_malformed_report_counts_each_id_once(spark, sf001):
 
 def test_store_unpacking(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/word_store.parquet").collect()
-    import json
-    import re
     expected = []
     for d in docs:
         value = json.loads(d["doc"]).get("my_word")
@@ -165,3 +167,34 @@ def test_snapshot_diff_statuses(spark, sf001):
     assert {r["word"] for r in diff if r["status"] in ("new", "kept")} == current
     assert all((r["new_cnt"] is None) == (r["status"] == "gone") for r in diff)
     assert all((r["old_weight"] is None) == (r["status"] == "new") for r in diff)
+
+
+def test_station_daily_cloud(spark, sf001, con):
+    seg = stations.unique_records(spark, sf001)
+    rows = terms.segment_rows(seg, inputs.lexicon(spark, sf001), keep=("rec_id",), text_col="msg", key="rec_id")
+    con.register("msg_seg_df", rows.toPandas())
+    con.execute("CREATE OR REPLACE TABLE msg_seg AS SELECT * FROM msg_seg_df")
+    sql = stations.UNIQUE_RECORDS_SQL + """
+      , cloud AS (
+        SELECT u.station_id, (u.logged_at AT TIME ZONE 'UTC')::DATE AS day, s.word, u.weight
+        FROM msg_seg s JOIN uniq u USING (rec_id)
+        ANTI JOIN (SELECT DISTINCT entry FROM stop_entries) x ON s.word = x.entry
+        WHERE s.tag <> 'w' AND length(s.word) >= 2)
+      SELECT station_id, day, rank::INT, word, score FROM (
+        SELECT station_id, day, word, sum(weight)::BIGINT AS score,
+               row_number() OVER (PARTITION BY station_id, day ORDER BY sum(weight) DESC, word) AS rank
+        FROM cloud GROUP BY 1, 2, 3) WHERE rank <= 10"""
+    assert rows_of(stations.station_daily_cloud(spark, sf001)) == sql_rows(con, sql)
+
+
+def test_weights_history(spark, sf001):
+    items = store.unpack_weights(spark, sf001).collect()
+    first = {}
+    for r in sorted(items, key=lambda r: (r["oid"], r["pos"])):
+        first.setdefault((r["word"], r["oid"]), r["weight"])
+    expected, last = [], {}
+    for (word, oid), weight in sorted(first.items(), key=lambda x: (x[0][0], x[0][1])):
+        prev = last.get(word)
+        expected.append((word, oid, weight, prev, None if prev is None else weight - prev))
+        last[word] = weight
+    assert rows_of(store.weights_history(spark, sf001)) == sorted(expected, key=repr)
