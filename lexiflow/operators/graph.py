@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .sidedata import BROADCAST_ROW_LIMIT
 
 
@@ -30,10 +31,9 @@ def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"),
                                           F.col("w").cast("double").alias("w"))))
     totals = directed.groupBy("src").agg(F.sum("w").alias("total"))
-    transitions = (directed.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
-                   .checkpoint(eager=True))
+    transitions = checkpointed(directed.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
     scores = transitions.select(F.col("src").alias("node")).distinct().withColumn("score", F.lit(1.0))
-    scores = scores.checkpoint(eager=True)
+    scores = checkpointed(scores)
     # One score row per node: broadcast it when within the limit, so a step
     # shuffles only the partial sums per target node.
     small = scores.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
@@ -44,7 +44,7 @@ def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             contrib = (transitions.join(F.broadcast(side) if small else side, "src")
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("c")))
             scores = contrib.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"))
-        scores = scores.checkpoint(eager=True)
+        scores = checkpointed(scores)
         moved = (scores.join(previous.withColumnRenamed("score", "old"), "node")
                  .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
         if moved is None or moved < tol:

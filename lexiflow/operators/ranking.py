@@ -12,6 +12,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def by_count(cnt: str = "cnt", word: str = "word") -> list[Column]:
     """Count descending, then word ascending."""
@@ -60,7 +62,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos")
     sorted_df = (df.orderBy(*order)
                  .withColumn("_part", F.spark_partition_id())
                  .withColumn("_mono", F.monotonically_increasing_id()))
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = checkpointed(sorted_df)
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

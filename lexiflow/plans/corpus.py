@@ -20,6 +20,7 @@ from ..operators import ranking, terms
 from ..operators.sidedata import broadcast_if_small
 from ..operators.graph import textrank
 from ..operators.similarity import block_cosine
+from ..session import checkpointed
 from . import inputs
 
 # Blank lines: nothing but whitespace and separators.
@@ -386,7 +387,7 @@ def approx_heavy_terms(spark: SparkSession, base: str, share: float = 0.001) ->
     row per word per task; the counts are checkpointed once and reused for
     the total and the threshold filter.
     """
-    counts = terms.word_count(_cloud_rows(spark, base, keep=())).checkpoint(eager=True)
+    counts = checkpointed(terms.word_count(_cloud_rows(spark, base, keep=())))
     total = counts.agg(F.sum("cnt")).first()[0] or 0
     return counts.where(F.col("cnt") >= F.lit(share * total))
 
@@ -427,7 +428,7 @@ def textrank_keywords(spark: SparkSession, base: str, k: int = 100, window: int
     """The ``k`` cloud terms with the highest TextRank score over the co-occurrence graph: word, score."""
     arrays = terms.cloud_term_arrays(inputs.corpus(spark, base), inputs.stop_list(spark, base),
                                      inputs.lexicon(spark, base))
-    arrays = arrays.checkpoint(eager=True)
+    arrays = checkpointed(arrays)
     edges = (cooccurrence_pairs(arrays, window).groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("w"))
              .select(F.col("word_a").alias("a"), F.col("word_b").alias("b"), "w"))
     nodes = arrays.select(F.explode("words").alias("node")).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.layouts import BRACKET, render
 from ..functions.packing import pack_weights as pack
-from ..session import work_dir
+from ..session import checkpointed, work_dir
 from ..sources import collection as coll
 from ..sources.sinks import write_lines, write_weights
 from .corpus import top_terms, word_count_tokens
@@ -28,7 +28,7 @@ def top_terms_publish(spark: SparkSession, base: str, out_dir: str | None = None
     """
     target = out_dir or work_dir(spark, "top_terms_publish")
     store = store_dir or f"{target}/store"
-    weights = top_terms(spark, base, k).checkpoint(eager=True)
+    weights = checkpointed(top_terms(spark, base, k))
     write_weights(weights, f"{target}/weights")
     coll.append_documents(coll.new_documents(pack(weights).select("my_word")), store)
     return weights
@@ -40,6 +40,6 @@ def word_count_export(spark: SparkSession, base: str, out_dir: str | None = None
     The counts are checkpointed so the written lines and the returned rows
     come from one computation.
     """
-    counts = word_count_tokens(spark, base).checkpoint(eager=True)
+    counts = checkpointed(word_count_tokens(spark, base))
     write_lines(counts, render(BRACKET, "word", "cnt"), out_dir or work_dir(spark, "word_count_export"))
     return counts
