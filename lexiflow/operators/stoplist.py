@@ -13,6 +13,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.text import read_lines
 from .sidedata import BROADCAST_ROW_LIMIT, bounded_rows
 
 # Largest stop list, in entries, held as an in-task hash set.
@@ -33,6 +34,11 @@ class StopList:
     def from_table(cls, df: DataFrame, entry_col: str = "entry") -> "StopList":
         return cls(df.select(F.col(entry_col).alias("word")).where(F.col("word").isNotNull()))
 
+    @classmethod
+    def from_text(cls, spark, path: str) -> "StopList":
+        """A stop list read from text files, one entry per line, untrimmed."""
+        return cls(read_lines(spark, path))
+
     @classmethod
     def from_words(cls, spark, words) -> "StopList":
         return cls(spark.createDataFrame([(w,) for w in words], "word STRING"))

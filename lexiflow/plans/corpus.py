@@ -20,7 +20,10 @@ from ..operators import ranking, terms
 from ..operators.sidedata import broadcast_if_small
 from ..operators.graph import textrank
 from ..operators.similarity import block_cosine
+from ..operators.stoplist import StopList
 from ..session import checkpointed
+from ..sources.tables import table
+from ..sources.text import stopwords_from_table
 from . import inputs
 
 # Blank lines: nothing but whitespace and separators.
@@ -78,6 +81,14 @@ def clean_text(spark: SparkSession, base: str) -> DataFrame:
     return terms.clean_text(kept)
 
 
+READ_STOPWORDS_SQL = "SELECT DISTINCT entry AS word FROM stop_entries"
+
+
+def read_stopwords(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct stop-list entries, exact and untrimmed: word."""
+    return stopwords_from_table(table(spark, base, "stop_entries"))
+
+
 # ---------------------------------------------------------------- counts
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
@@ -134,16 +145,18 @@ def word_count_tokens(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- top terms
 
 def top_terms(spark: SparkSession, base: str, k: int = 100, min_len: int = 2,
-              filter_first: bool = False, with_lexicon: bool = False) -> DataFrame:
+              filter_first: bool = False, with_lexicon: bool = False, stop: StopList | None = None) -> DataFrame:
     """Ranked word weights: word, cnt, most frequent first.
 
     Terms are segmented, punctuation and stop words dropped, counted, and the
     top ``k`` by count (ties by word) kept; words shorter than ``min_len`` are
     then dropped, so fewer than ``k`` rows may remain. ``filter_first`` drops
-    short words before ranking instead and returns a full ``k`` rows.
+    short words before ranking instead and returns a full ``k`` rows. ``stop``
+    replaces the stop list of the tables folder.
     """
     lexicon = inputs.lexicon(spark, base) if with_lexicon else None
-    rows = terms.cloud_term_rows(inputs.corpus(spark, base), inputs.stop_list(spark, base), lexicon,
+    stop = stop if stop is not None else inputs.stop_list(spark, base)
+    rows = terms.cloud_term_rows(inputs.corpus(spark, base), stop, lexicon,
                                  min_len=min_len if filter_first else None, keep=())
     top = ranking.top_k(terms.word_count(rows), k)
     return top if filter_first else terms.min_length(top, min_len)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexiflow.session import checkpoint_root
 from lexiflow.sources import collection as coll
 from lexiflow.sources.sinks import export_json, read_ordered_lines, read_weights, write_weights
-from lexiflow.sources.text import read_lines
+from lexiflow.sources.text import read_lines, read_stopwords
 
 
 def _target(spark, name):
@@ -59,3 +59,14 @@ def test_read_lines_keeps_blank_and_drops_final_cr(spark):
     with open(os.path.join(path, "part.txt"), "w", encoding="utf-8", newline="") as f:
         f.write("a\r\n\n   \nx\ry\n")
     assert sorted(r[0] for r in read_lines(spark, path).collect()) == sorted(["a", "", "   ", "x\ry"])
+
+
+def test_stopwords_from_text_keep_awkward_entries(spark):
+    path = _target(spark, "stop")
+    os.makedirs(path)
+    # Made-up stop list: quote, backslash, '::', U+3000, a single space, an empty line, a trailing space, a repeat.
+    entries = ['"', "\\", "::", "　", " ", "", "the ", "the", "The", "the"]
+    with open(os.path.join(path, "stop.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(entries) + "\n")
+    got = sorted(r["word"] for r in read_stopwords(spark, path).collect())
+    assert got == sorted(set(entries))
