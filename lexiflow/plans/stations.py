@@ -121,7 +121,7 @@ def message_frequency(spark: SparkSession, base: str) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col("msg").asc()))
 
 
-def message_frequency_report(spark: SparkSession, base: str, mode: str = "drop", k: int = 20,
+def message_frequency_report(spark: SparkSession, base: str, mode: str = "fail", k: int = 20,
                              out_dir: str | None = None) -> DataFrame:
     """Parse, validate, register and query station lines; the ``k`` most frequent messages.
 
@@ -139,6 +139,12 @@ def message_frequency_report(spark: SparkSession, base: str, mode: str = "drop",
     return spark.sql(MESSAGE_FREQUENCY_SQL.replace(RECORDS_VIEW, view)).limit(k)
 
 
+def message_frequency_report_quarantined(spark: SparkSession, base: str, k: int = 20,
+                                         out_dir: str | None = None) -> DataFrame:
+    """The message-frequency report in drop mode: malformed lines quarantined, not fatal."""
+    return message_frequency_report(spark, base, "drop", k, out_dir)
+
+
 def station_records_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Typed record table and quarantine, each rec_id once, written idempotently.
 

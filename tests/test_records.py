@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.functions import records as R
+from lexiflow.plans import stations
+from lexiflow.session import work_dir
 from lexiflow.sources import records as rec
 
 # Made-up station log lines covering valid oddities and malformed forms.
@@ -42,3 +44,14 @@ def test_fail_mode_raises_even_when_weight_is_pruned(spark):
 def test_field_count_drops_trailing_empties(spark):
     df = spark.createDataFrame([("a::b::",), ("a::::",), ("a:::",), ("",), ("a::b::c::::",)], "line STRING")
     assert [r[0] for r in df.select(R.field_count(F.col("line"))).collect()] == [2, 1, 2, 0, 3]
+
+
+def test_message_report_fails_by_default_and_quarantines_in_drop_mode(spark, sf0001):
+    with pytest.raises(Exception, match="malformed station line"):
+        stations.message_frequency_report(spark, sf0001).collect()
+    out = work_dir(spark, "report")
+    top = stations.message_frequency_report_quarantined(spark, sf0001, out_dir=out).collect()
+    assert 0 < len(top) <= 20
+    assert [r["count"] for r in top] == sorted((r["count"] for r in top), reverse=True)
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert bad and all(r["reason"] in ("blank", "too_few_fields", "bad_weight") for r in bad)
