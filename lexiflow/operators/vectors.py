@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .ranking import global_positions
 from .sidedata import bounded_rows
 
@@ -75,3 +78,19 @@ def nearest_neighbours(items: DataFrame, queries: DataFrame, k: int = 10, max_qu
     w = Window.partitionBy("query").orderBy(F.col("cosine").desc(), F.col("neighbour").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .withColumn("rank", F.col("rank").cast("int")))
+
+
+def cluster_by_profile(counts: DataFrame, key: str, clusters: int, seed: int = 7,
+                       word: str = "word", cnt: str = "cnt") -> DataFrame:
+    """Cluster keys by their word-count profiles: key, cluster INT.
+
+    Profiles are TF-IDF vectors, L2-normalised (cosine geometry), clustered
+    with MLlib k-means; ``clusters`` is capped by the number of keys.
+    """
+    vocab = checkpointed(vocabulary(counts, word))
+    docs = count_vectors(counts, key, vocab, word, cnt)
+    weighted = IDF(inputCol="features", outputCol="tfidf").fit(docs).transform(docs)
+    normed = checkpointed(Normalizer(inputCol="tfidf", outputCol="profile").transform(weighted))
+    k = max(1, min(clusters, normed.count()))
+    model = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="cluster").fit(normed)
+    return model.transform(normed).select(key, F.col("cluster").cast("int"))

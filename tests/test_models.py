@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.operators.discovery import discover_words
-from lexiflow.operators.vectors import count_vectors, nearest_neighbours, vocabulary
+from lexiflow.operators.vectors import cluster_by_profile, count_vectors, nearest_neighbours, vocabulary
 
 
 def _brute_discovery(texts, dictionary, max_len, min_count, min_cohesion, min_entropy):
@@ -89,3 +89,18 @@ def test_count_vectors_hold_every_word_once(spark):
     vectors = {r["doc"]: r["features"].toArray().tolist() for r in count_vectors(counts, "doc", vocab).collect()}
     assert vectors == {"d1": [1.0, 2.0, 0.0], "d2": [3.0, 0.0, 5.0]}
     assert count_vectors(counts, "doc", vocab).where(F.col("doc").isNull()).count() == 0
+
+
+def test_profiles_with_disjoint_vocabularies_cluster_apart(spark):
+    rnd = random.Random(11)
+    group_a, group_b = ["sun", "sea", "sky", "sand"], ["月亮", "星河", "云海", "山川"]
+    rows = []
+    for i in range(12):
+        words = group_a if i % 2 == 0 else group_b
+        for w in words:
+            rows.append((f"s{i:02d}", w, rnd.randint(1, 20)))
+    counts = spark.createDataFrame(rows, "key STRING, word STRING, cnt BIGINT")
+    got = {r["key"]: r["cluster"] for r in cluster_by_profile(counts, "key", 2).collect()}
+    evens = {got[k] for k in got if int(k[1:]) % 2 == 0}
+    odds = {got[k] for k in got if int(k[1:]) % 2 == 1}
+    assert len(evens) == 1 and len(odds) == 1 and evens != odds
