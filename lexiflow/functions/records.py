@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WEIGHT_SYNTAX = r"^[+-]?[0-9]+$"
+WEIGHT_SYNTAX = r"^[+-]?[0-9]+\z"
 
 REASON_BLANK = "blank"
 REASON_FEW_FIELDS = "too_few_fields"

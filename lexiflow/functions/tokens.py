@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def java_split(text: Column) -> Column:
     """ARRAY<STRING> of the space-separated tokens of ``text``."""
-    trimmed = F.regexp_replace(text, " +$", "")
+    trimmed = F.regexp_replace(text, " +\\z", "")
     return (F.when(text == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

@@ -116,7 +116,7 @@ class Lexicon:
         lexicon is kept as a table and cut by joins.
         """
         usable = (df.select(F.col(word_col).alias("word"))
-                  .where(F.col("word").rlike(r"^\p{IsHan}{2,}$"))
+                  .where(F.col("word").rlike(r"^\p{IsHan}{2,}\z"))
                   .distinct())
         rows = bounded_rows(usable, max_words)
         if rows is not None:

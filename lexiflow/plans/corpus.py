@@ -27,7 +27,7 @@ from ..sources.text import stopwords_from_table
 from . import inputs
 
 # Blank lines: nothing but whitespace and separators.
-BLANK_LINE = r"^[\s\p{Z}]*$"
+BLANK_LINE = r"^[\s\p{Z}]*\z"
 
 # DuckDB forms of the segmentation regex, with and without punctuation.
 DUCKDB_TERMS = r"\p{Han}|[^\P{L}\p{Han}]+|\p{N}+|[^\s\p{Z}]"
@@ -193,6 +193,66 @@ WITH t AS (
 SELECT word, count(*) AS cnt FROM kept GROUP BY word ORDER BY cnt DESC, word LIMIT 100
 """
 
+_DUCKDB_TAG = r"""CASE WHEN regexp_matches(word, '^\p{Han}') THEN 'han'
+                    WHEN regexp_matches(word, '^\p{L}') THEN 'alpha'
+                    WHEN regexp_matches(word, '^\p{N}') THEN 'num' ELSE 'w' END"""
+
+SEGMENT_SQL = rf"""
+WITH t AS (
+  SELECT line_id, regexp_extract_all(lower(text), '{DUCKDB_TERMS}') AS words FROM title_lines
+), e AS (
+  SELECT line_id, unnest(range(1, len(words) + 1)) AS pos, unnest(words) AS word FROM t
+)
+SELECT line_id, pos::INTEGER AS pos, word, {_DUCKDB_TAG} AS tag FROM e
+"""
+
+_DUCKDB_TOKENS = """CASE WHEN text = '' THEN ['']
+                         WHEN rtrim(text, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(text, ' '), ' ') END"""
+
+SPLIT_WORDS_SQL = f"""
+WITH t AS (SELECT line_id, {_DUCKDB_TOKENS} AS tokens FROM title_lines)
+SELECT line_id, unnest(range(1, len(tokens) + 1))::INTEGER AS pos, unnest(tokens) AS word FROM t
+"""
+
+WORD_COUNT_TOKENS_SQL = f"""
+SELECT word, count(*) AS cnt FROM (SELECT unnest({_DUCKDB_TOKENS}) AS word FROM title_lines) GROUP BY word
+"""
+
+MIN_LENGTH_SQL = rf"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(lower(text), '{DUCKDB_TERMS}')) AS word FROM title_lines)
+GROUP BY word HAVING length(word) >= 2
+"""
+
+SORT_BY_COUNT_SQL = rf"""
+SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS pos FROM (
+  SELECT word, count(*) AS cnt
+  FROM (SELECT unnest(regexp_extract_all(lower(text), '{DUCKDB_TERMS}')) AS word FROM title_lines)
+  GROUP BY word)
+"""
+
+TOP_K_SQL = SORT_BY_COUNT_SQL + "QUALIFY pos <= 100\n"
+
+TERM_LENGTH_HISTOGRAM_SQL = rf"""
+WITH t AS (SELECT unnest(regexp_extract_all(lower(text), '{DUCKDB_TERMS}')) AS word FROM title_lines)
+SELECT tag, length(word)::INTEGER AS length, count(*) AS terms, count(DISTINCT word) AS distinct_words
+FROM (SELECT word, {_DUCKDB_TAG} AS tag FROM t) GROUP BY 1, 2
+"""
+
+REPEATED_LINES_SQL = r"""
+SELECT text, count(*) AS lines, count(DISTINCT source_file) AS files, min(line_id) AS first_line_id
+FROM title_lines WHERE NOT regexp_full_match(text, '[\s\p{Z}]*') GROUP BY text HAVING count(*) >= 2
+"""
+
+LINE_LENGTH_STATS_SQL = r"""
+SELECT source_file, count(*) AS lines,
+       count(*) FILTER (WHERE regexp_full_match(text, '[\s\p{Z}]*')) AS blank_lines,
+       sum(length(text))::BIGINT AS chars, max(length(text))::INTEGER AS max_chars,
+       max(line_no)::INTEGER AS max_line_no
+FROM title_lines GROUP BY source_file
+"""
+
 WORD_COUNT_SQL = rf"""
 SELECT word, count(*) AS cnt
 FROM (SELECT unnest(regexp_extract_all(lower(text), '{DUCKDB_TERMS}')) AS word FROM title_lines)

@@ -76,6 +76,28 @@ SELECT station_id, count(*) AS records,
 FROM uniq GROUP BY station_id
 """
 
+STATION_TOP_MESSAGES_SQL = UNIQUE_RECORDS_SQL + """
+SELECT station_id, rank::INTEGER AS rank, msg, records FROM (
+  SELECT station_id, msg, count(*) AS records,
+         row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, msg) AS rank
+  FROM uniq GROUP BY 1, 2) WHERE rank <= 3
+"""
+
+HOURLY_STATION_COUNTS_SQL = UNIQUE_RECORDS_SQL + """
+SELECT station_id, time_bucket(INTERVAL 1 HOUR, logged_at AT TIME ZONE 'UTC') AS hour, count(*) AS records,
+       sum(weight)::BIGINT AS total_weight
+FROM uniq GROUP BY 1, 2
+"""
+
+QUERY_RECORDS_DUCK_SQL = _DUCK_VALID + """
+SELECT station_id, count(*) AS records, sum(weight)::BIGINT AS total_weight FROM valid GROUP BY 1
+"""
+
+FORMAT_ROWS_SQL = _DUCK_VALID + """
+SELECT rec_id, 'Record{stationId=''' || station_id || ''', weight=' || weight || ', msg=''' || msg || '''}' AS line
+FROM valid
+"""
+
 REDELIVERY_REPORT_SQL = """
 SELECT source_file, count(*) AS delivered, count(DISTINCT rec_id) AS distinct_ids,
        count(*) - count(DISTINCT rec_id) AS redelivered

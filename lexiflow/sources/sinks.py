@@ -37,7 +37,7 @@ def export_json(df: DataFrame, target: str) -> None:
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the files at ``path`` with ``pos``: files in name order, lines in file order."""
     raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.regexp_replace("value", "\r$", "").alias("line"),
+           .select(F.regexp_replace("value", "\r\\z", "").alias("line"),
                    F.col("_metadata.file_name").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq")))
@@ -51,7 +51,7 @@ def read_weights(spark: SparkSession, path: str) -> DataFrame:
     Nothing is escaped on write, so a line is split at its last comma.
     """
     lines = read_ordered_lines(spark, path)
-    pattern = r"^\((.*),([+-]?[0-9]+)\)$"
+    pattern = r"^\((.*),([+-]?[0-9]+)\)\z"
     return lines.select("pos", F.regexp_extract("line", pattern, 1).alias("word"),
                         F.regexp_extract("line", pattern, 2).cast("bigint").alias("cnt"))
 

@@ -14,7 +14,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     break and is dropped. Blank lines are kept as ''.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return raw.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,8 @@ VALID = [("s1::红楼梦::4", ("s1", "红楼梦", 4)), ("s1::::2", ("s1", "", 2)
 MALFORMED = [("s1::a", "too_few_fields"), ("s1::a::", "too_few_fields"), ("s1::a:: 5", "bad_weight"),
              ("s1::a::5.0", "bad_weight"), ("s1::a::2147483648", "bad_weight"), ("", "blank"),
              ("s1::a::５", "bad_weight"), ("s1::a::x", "bad_weight"), ("s1::::", "too_few_fields"),
-             ("::", "too_few_fields"), ("s1::a::5 ", "bad_weight")]
+             ("::", "too_few_fields"), ("s1::a::5 ", "bad_weight"),
+             ("s1::a::5\r", "bad_weight"), ("s1::a::5\n", "bad_weight")]
 
 
 def _lines(spark, lines):

@@ -8,7 +8,8 @@ from lexiflow.plans import corpus
 
 def test_java_split_rules(spark):
     cases = [("a b", ["a", "b"]), ("a  b", ["a", "", "b"]), (" a", ["", "a"]), ("a  ", ["a"]),
-             ("", [""]), ("   ", []), ("a\tb", ["a\tb"]), ("a\r", ["a\r"]), ("x　y", ["x　y"])]
+             ("", [""]), ("   ", []), ("a\tb", ["a\tb"]), ("a\r", ["a\r"]), ("x　y", ["x　y"]),
+             ("x   \r", ["x", "", "", "\r"]), (" ", [])]
     df = spark.createDataFrame([(t,) for t, _ in cases], "text STRING")
     got = [r[0] for r in df.select(java_split(F.col("text"))).collect()]
     assert got == [e for _, e in cases]
