@@ -253,6 +253,20 @@ SELECT source_file, count(*) AS lines,
 FROM title_lines GROUP BY source_file
 """
 
+STOPWORD_HIT_RATE_SQL = rf"""
+WITH t AS (
+  SELECT source_file, unnest(regexp_extract_all(lower(text), '{DUCKDB_WORDS}')) AS word FROM title_lines
+), files AS (SELECT DISTINCT source_file FROM title_lines),
+stop AS (SELECT DISTINCT entry FROM stop_entries),
+per AS (
+  SELECT t.source_file, count(*) AS terms, count(stop.entry) AS stopped
+  FROM t LEFT JOIN stop ON t.word = stop.entry GROUP BY t.source_file
+)
+SELECT f.source_file, coalesce(p.terms, 0) AS terms, coalesce(p.stopped, 0) AS stopped,
+       CASE WHEN coalesce(p.terms, 0) > 0 THEN p.stopped::DOUBLE / p.terms END AS share
+FROM files f LEFT JOIN per p USING (source_file)
+"""
+
 WORD_COUNT_SQL = rf"""
 SELECT word, count(*) AS cnt
 FROM (SELECT unnest(regexp_extract_all(lower(text), '{DUCKDB_TERMS}')) AS word FROM title_lines)
