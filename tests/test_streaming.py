@@ -88,3 +88,20 @@ def test_station_ingest_drops_redeliveries_across_drops(spark):
     assert records == [(1, "s1", "a", 1), (2, "s2", "b", 2), (4, "s1", "", -5), (5, "s3", "c", 7)]
     bad = jobs.read_ingested(spark, out, "quarantine").collect()
     assert [(r["rec_id"], r["reason"]) for r in bad] == [(3, "bad_weight")]
+
+
+def test_message_frequency_exact_for_shuffled_arrivals(spark):
+    # Made-up station log stored out of arrival order, with a redelivery and a line arriving 3 days late.
+    day = dt.timedelta(days=1)
+    lines = [(10, "s.log", "s1::a::1", T0 + 5 * day, T0 + 5 * day),
+             (11, "s.log", "s1::a::2", T0, T0 + dt.timedelta(hours=1)),
+             (12, "s.log", "s2::b::3", T0 + day, T0 + day),
+             (11, "s.log", "s1::a::2", T0, T0 + dt.timedelta(hours=1)),
+             (13, "s.log", "s2::a::4", T0, T0 + 3 * day),
+             (14, "s.log", "s2::a::x", T0, T0)]
+    out = _folder(spark, "msgfreq")
+    source = _run_drops(spark, jobs.STATION_SCHEMA, lines,
+                        lambda src, ck: jobs.start_message_frequency(spark, src, out, ck))
+    got = sorted((r["day"].isoformat(), r["msg"], r["records"], r["total_weight"])
+                 for r in jobs.finish_message_frequency(spark, f"{source}/*", out).collect())
+    assert got == [("2026-10-01", "a", 1, 2), ("2026-10-02", "b", 1, 3), ("2026-10-06", "a", 1, 1)]
