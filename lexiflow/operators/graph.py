@@ -6,7 +6,9 @@ aggregates: the transition table is built and checkpointed once, and each step
 is one join with the current scores and one sum per target node. Scores are
 checkpointed every few steps, which cuts the lineage and gives a checked point
 to compare against; iteration stops when no score moved by more than ``tol``
-(relative) over those steps.
+(relative) over those steps. Scores join the transitions by a shuffle, so a
+check's steps run as stages of one job and no score table passes through
+the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
-from .sidedata import BROADCAST_ROW_LIMIT
 
 
 def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
@@ -34,14 +35,10 @@ def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     transitions = checkpointed(directed.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
     scores = transitions.select(F.col("src").alias("node")).distinct().withColumn("score", F.lit(1.0))
     scores = checkpointed(scores)
-    # One score row per node: broadcast it when within the limit, so a step
-    # shuffles only the partial sums per target node.
-    small = scores.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     for _ in range(max_checks):
         previous = scores
         for _ in range(steps_per_check):
-            side = scores.withColumnRenamed("node", "src")
-            contrib = (transitions.join(F.broadcast(side) if small else side, "src")
+            contrib = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("c")))
             scores = contrib.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"))
         scores = checkpointed(scores)
