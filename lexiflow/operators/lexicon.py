@@ -34,7 +34,7 @@ from .sidedata import bounded_rows
 MAX_LEXICON_WORDS = 400_000
 
 # Alternations with more branches than this are split by first character.
-_FANOUT = 8
+_FANOUT = 32
 
 _END = ""
 
