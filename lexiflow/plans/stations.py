@@ -103,7 +103,7 @@ WITH once AS (
   SELECT DISTINCT rec_id, source_file, line FROM station_lines
 ), parsed AS (
   SELECT *, string_split(line, '::') AS f FROM once
-), judged AS (
+), classified AS (
   SELECT *, list_position(list_reverse(list_transform(f, lambda x: x <> '')), true) AS tail,
          len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL AS ok
   FROM parsed
@@ -112,7 +112,7 @@ WITH once AS (
          CASE WHEN line = '' THEN 'blank'
               WHEN coalesce(len(f) - tail + 1, 0) < 3 THEN 'too_few_fields'
               ELSE 'bad_weight' END AS reason
-  FROM judged WHERE NOT ok
+  FROM classified WHERE NOT ok
 )
 SELECT source_file, reason, count(*) AS lines, min(rec_id) AS example_rec_id FROM bad GROUP BY 1, 2
 """
