@@ -521,3 +521,19 @@ def textrank_keywords(spark: SparkSession, base: str, k: int = 100, window: int
     nodes = arrays.select(F.explode("words").alias("node")).distinct()
     scores = textrank(nodes, edges).select(F.col("node").alias("word"), "score")
     return ranking.top_k(scores, k, [F.col("score").desc(), F.col("word").asc()])
+
+
+def line_keywords(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """The ``n`` cloud terms of each line with the highest TF-IDF, files as documents:
+    line_id, rank, word, score.
+
+    tf counts the word in the line, df counts the files holding it, and
+    score = tf * ln((files + 1) / (df + 1)); ties go to the smaller word.
+    """
+    n_files = _corpus_files(spark, base)
+    rows = _cloud_rows(spark, base, keep=("line_id", "source_file"))
+    tf = rows.groupBy("line_id", "source_file", "word").agg(F.count(F.lit(1)).alias("tf"))
+    df = rows.select("word", "source_file").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    scored = tf.join(df, "word").withColumn("score", F.col("tf") * F.log((F.lit(n_files) + 1) / (F.col("df") + 1)))
+    top = ranking.top_n_per_group(scored, ["line_id"], [F.col("score").desc(), F.col("word").asc()], n)
+    return top.select("line_id", "rank", "word", "score")

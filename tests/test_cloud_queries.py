@@ -72,6 +72,15 @@ SQL = {
       SELECT least(a.word, b.word) AS word_a, greatest(a.word, b.word) AS word_b, count(*) AS cnt
       FROM numbered a JOIN numbered b ON a.line_id = b.line_id AND b.k - a.k BETWEEN 1 AND 4
       WHERE a.word <> b.word GROUP BY 1, 2 HAVING count(*) >= 2""",
+    "line_keywords": CLOUD + """
+      , tf AS (SELECT line_id, source_file, word, count(*) AS tf FROM cloud GROUP BY 1, 2, 3)
+      , df AS (SELECT word, count(DISTINCT source_file) AS df FROM cloud GROUP BY word)
+      , scored AS (SELECT tf.line_id, tf.word,
+                          tf.tf * ln(((SELECT count(DISTINCT source_file) FROM title_lines) + 1.0) / (df.df + 1.0)) AS score
+                   FROM tf JOIN df USING (word))
+      SELECT line_id, rank::INT, word, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, word) AS rank FROM scored)
+      WHERE rank <= 3""",
     "lexicon_misses": """
       SELECT word, count(*) AS cnt, count(DISTINCT line_id) AS lines FROM seg
       ANTI JOIN (SELECT DISTINCT word AS w FROM lexicon_entries) d ON seg.word = d.w
