@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators.discovery import discover_words
 from lexiflow.operators.vectors import cluster_by_profile, count_vectors, nearest_neighbours, vocabulary
+from lexiflow.plans import corpus, models
 
 
 def _brute_discovery(texts, dictionary, max_len, min_count, min_cohesion, min_entropy):
@@ -104,3 +105,19 @@ def test_profiles_with_disjoint_vocabularies_cluster_apart(spark):
     evens = {got[k] for k in got if int(k[1:]) % 2 == 0}
     odds = {got[k] for k in got if int(k[1:]) % 2 == 1}
     assert len(evens) == 1 and len(odds) == 1 and evens != odds
+
+
+def test_lda_topics_shape(spark, sf0001):
+    topics = models.lda_topics(spark, sf0001, topics=4, top_words=5, iterations=10).collect()
+    by_topic = {}
+    for r in topics:
+        by_topic.setdefault(r["topic"], []).append((r["rank"], r["weight"], r["word"]))
+    assert sorted(by_topic) == [0, 1, 2, 3]
+    rows = corpus._cloud_rows(spark, sf0001, keep=("source_file",))
+    spread = {r["word"] for r in rows.groupBy("word").agg(F.countDistinct("source_file").alias("f"))
+              .where("f >= 2").collect()}
+    for entries in by_topic.values():
+        entries.sort()
+        assert [e[0] for e in entries] == [1, 2, 3, 4, 5]
+        assert [e[1] for e in entries] == sorted((e[1] for e in entries), reverse=True)
+        assert all(e[2] in spread for e in entries)
