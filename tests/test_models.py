@@ -121,3 +121,17 @@ def test_lda_topics_shape(spark, sf0001):
         assert [e[0] for e in entries] == [1, 2, 3, 4, 5]
         assert [e[1] for e in entries] == sorted((e[1] for e in entries), reverse=True)
         assert all(e[2] in spread for e in entries)
+
+
+def test_word_vector_neighbours_shape(spark, sf0001):
+    found = models.word_vector_neighbors(spark, sf0001, frequent=20, k=5, min_count=2).collect()
+    by_word = {}
+    for r in found:
+        by_word.setdefault(r["word"], []).append((r["rank"], r["cosine"], r["neighbour"]))
+    assert 0 < len(by_word) <= 20
+    for word, entries in by_word.items():
+        entries.sort()
+        assert [e[0] for e in entries] == list(range(1, len(entries) + 1))
+        assert [e[1] for e in entries] == sorted((e[1] for e in entries), reverse=True)
+        assert word not in {e[2] for e in entries}
+        assert all(-1.0 - 1e-9 <= e[1] <= 1.0 + 1e-9 for e in entries)
