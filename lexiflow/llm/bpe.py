@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiflow.llm.words import slices
+from lexiflow.llm.words import gathered, slices
 
 _NONE = np.int32(1 << 30)
 # Longest word, in bytes, that is encoded in the batched rank arrays; longer ones use a heap.
@@ -206,13 +206,6 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids))
 
 
-def gathered(flat: np.ndarray, edges: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``used`` of ``flat``, one after the other, and where each begins (one more at the end)."""
-    sizes = edges[used + 1] - edges[used]
-    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    return flat[np.arange(ends[-1]) + np.repeat(edges[used] - ends[:-1], sizes)], ends
-
-
 def _packed(docs: DataFrame, column: str, name: str) -> DataFrame:
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(column).alias(name))
 

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.staging import connected_components, small_side, staged
+from lexiflow.llm.cells import by_cell, chained_codes, dealt, each_cell, whole_cells
+from lexiflow.llm.staging import connected_components, staged
 
 _BYTES = 8
-_BLOCK = 2048
 
 
 def learn_rotation(vectors: np.ndarray, steps: int = 30, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -49,65 +49,6 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
 
 
-def in_cells(rows: DataFrame, group: str, block: int = _BLOCK) -> DataFrame:
-    """Deal the rows of each group to cells in which every two rows of the group meet, sorted by cell.
-
-    Groups of up to ``block`` rows are one cell. Larger ones are split in blocks
-    by a hash of the id, and each two blocks share a cell, so no task ever holds
-    a whole large group. Adds ``cell`` and ``block``; rows of different blocks meet in
-    one cell only, rows of one block in the cell that ``own`` marks.
-    """
-    large = rows.groupBy(group).agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 1")
-    dealt = rows.join(small_side(staged(large, "groups")), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    mine = F.pmod(F.xxhash64("id"), "blocks")
-    dealt = dealt.withColumn("block", mine).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    cell = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
-    return (dealt.withColumn("cell", cell).withColumn("own", F.col("block") == F.col("other"))
-            .drop(group, "blocks", "other").repartition("cell").sortWithinPartitions("cell", "id"))
-
-
-def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that each table holds its cells whole."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        cells = batch.column("cell").to_numpy()
-        if held and held[-1].column("cell")[-1].as_py() != cells[0]:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held = []
-        cut = int(np.flatnonzero(cells[:-1] != cells[1:])[-1]) + 1 if (cells[:-1] != cells[1:]).any() else 0
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
-def _near_codes(table: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all rows of a cell whose codes chain within ``radius`` bits: each row and its lowest relative."""
-    cell, ids, codes, block = (table.column(c).to_numpy() for c in ("cell", "id", "code", "block"))
-    own = table.column("own").to_numpy()
-    labels = ids.copy()
-    while True:
-        before = labels.copy()
-        left, shift = np.arange(len(ids)), 1
-        while len(left):
-            left = left[left + shift < len(ids)]
-            left = left[cell[left] == cell[left + shift]]
-            right = left + shift
-            near = (np.bitwise_count(codes[left] ^ codes[right]) <= radius) & (own[left] | (block[left] != block[right]))
-            a, b = left[near], right[near]
-            low = np.minimum(labels[a], labels[b])
-            labels[a] = np.minimum(labels[a], low)
-            labels[b] = np.minimum(labels[b], low)
-            shift += 1
-        if (labels == before).all():
-            moved = labels != ids
-            return ids[moved], labels[moved]
-
-
 def candidate_groups(vectors: DataFrame, width: int, *, sample: int = 20_000, radius: int = 12,
                      rotations: int = 2) -> DataFrame:
     """Groups of vectors whose codes chain within ``radius`` bits: node, component.
@@ -133,25 +74,17 @@ def candidate_groups(vectors: DataFrame, width: int, *, sample: int = 20_000, ra
                 yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(turns), pa.array(codes)],
                                                  ["id", "turn", "code"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_cells(batches):
-            a, b = _near_codes(table, radius)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
     codes = staged(vectors.select("id", "vector").mapInArrow(encode, "id long, turn int, code long"), "codes")
     byte = [F.shiftrightunsigned("code", 8 * k).bitwiseAND(255) for k in range(_BYTES)]
     keys = F.array(*(F.shiftleft(F.col("turn") * 28 + n, 16) + F.shiftleft(byte[i], 8) + byte[j]
                      for n, (i, j) in enumerate(combinations(range(_BYTES), 2))))
-    filed = codes.select("id", "code", F.explode(keys).alias("key"))
-    return connected_components(in_cells(filed, "key").mapInArrow(link, "a long, b long").distinct())
+    filed = codes.select("id", F.array("code").alias("code"), F.explode(keys).alias("key"))
+    return connected_components(chained_codes(filed, "key", radius))
 
 
 def _compared(table: pa.Table, width: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each cell: ids, the number of other vectors linked there, and each one's lowest relative."""
-    cells = table.column("cell").to_numpy()
-    edges = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
-    for at, to in zip(edges[:-1], edges[1:], strict=True):
-        part = table.slice(at, to - at)
+    for part in each_cell(table):
         ids, copies, sizes, block = (part.column(c).to_numpy() for c in ("id", "copies", "size", "block"))
         data = _matrix(part.column("vector").combine_chunks(), width)
         own = part.column("own")[0].as_py()
@@ -205,7 +138,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(labels)], ["a", "links", "b"])
 
     together = nodes.join(groups.withColumnRenamed("node", "id"), "id")
-    found = staged(in_cells(together, "component").mapInArrow(compare, "a long, links long, b long"), "links")
+    found = staged(by_cell(dealt(together, "component")).mapInArrow(compare, "a long, links long, b long"), "links")
     linked = found.groupBy(F.col("a").alias("content")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("a", "b")).withColumnRenamed("node", "content")
     labelled = (firsts.join(linked, "content", "left").join(parts, "content", "left")

@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.staging import connected_components, staged
-from lexiflow.llm.words import WordHasher, mix, shingles, slices
+from lexiflow.llm.cells import by_cell, chained_codes, dealt, each_cell, whole_cells
+from lexiflow.llm.staging import connected_components, small_side, staged
+from lexiflow.llm.words import WordHasher, gathered, mix, shingles, slices
 
 # Documents whose minima are computed together: small enough for the processor's cache.
 _BLOCK = 1 << 15
+# Candidates that are sent to every task, 8 bytes each, to pick their texts; more are joined by shuffle.
+_NODES = 1_000_000
 
 
 def minima(values: np.ndarray, first: np.ndarray, hashes: int, seed: int = 1) -> np.ndarray:
@@ -84,36 +87,42 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int, bands:
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, nodes: DataFrame, shingle: int) -> DataFrame:
-    """The sorted distinct shingle hashes of the documents in ``nodes``: node, hashes."""
+    """The distinct shingle hashes of the documents in ``nodes``: id, hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in slices(batches, "text"):
             runs, first = shingles(*hasher.words(batch.column("text")), shingle)
             sets = [np.unique(runs[first[i]: first[i + 1]]).tobytes() for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "hashes"])
-
-    source = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
-    return source.join(nodes, "node", "left_semi").mapInArrow(run, "node long, hashes binary")
-
-
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b``, those with 100 * intersection >= percent * union of their full sets."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common) and len(both) > 0)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b")
-            .join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a")
-            .select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long"))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "hashes"])
+
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return source.join(small_side(nodes, _NODES), "id", "left_semi").mapInArrow(run, "id long, hashes binary")
+
+
+def _linked(cell: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join the documents of a cell whose full sets are similar: each one and the lowest id it reaches."""
+    ids, block = cell.column("id").to_numpy(), cell.column("block").to_numpy()
+    own = cell.column("own")[0].as_py()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in cell.column("hashes")]
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(ids)), sizes)[np.argsort(codes, kind="stable")]
+    edges = np.concatenate([[0], np.cumsum(np.bincount(codes))])
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    labels = ids.copy()
+    for i in range(len(ids)):
+        holders, _ = gathered(owners, edges, codes[first[i]: first[i + 1]])
+        common = np.bincount(holders, minlength=len(ids))
+        near = (100 * common >= percent * (sizes + sizes[i] - common)) & (common > 0)
+        if not own:
+            near &= block != block[i]
+        near[i] = True
+        met = np.unique(labels[near])
+        if len(met) > 1:
+            labels[np.isin(labels, met)] = met[0]
+    moved = labels != ids
+    return ids[moved], labels[moved]
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = 5,
@@ -124,12 +133,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets of distinct ``shingle``-word runs (A-Z lower-cased, split on ASCII
     white space; a shorter text has one run of all its words). Candidates share
     all ``rows`` minima of one of ``bands`` bands; at a similarity of 0.75 the
-    defaults miss 2 pairs in 100,000. Each link is confirmed on the full sets.
+    defaults miss 2 pairs in 100,000. Within the buckets, signatures of one bit
+    per minimum are compared, and what chains together is one candidate group.
+    All documents of such a group are then compared by their full sets.
 
-    Groups are never paired off in full. Equal sets are one node. In each bucket
-    the other nodes are compared with its smallest one; only where members still
-    belong to different groups are those compared with each other, if their
-    one-bit sketches are near enough.
+    Both comparisons run in blocks inside the tasks. No pairs are written out,
+    only each document's link to the lowest id it reaches. Equal sets are one node.
 
     Null, empty and blank texts have no run and link with nothing; rows sharing
     an id are one document that links by any of its texts; a null id links with
@@ -140,38 +149,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = sigs.groupBy("set_key").agg(F.min("node").alias("node"))
     copies = (sigs.select("set_key", F.col("node").alias("a"))
               .join(first.withColumnRenamed("node", "b"), "set_key").where("a <> b").select("a", "b"))
-    members = (sigs.join(first, ["set_key", "node"], "left_semi")
-               .select("node", "bits", F.explode("keys").alias("key")))
-    pivots = members.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    pairs = staged(members.select("key", "node").join(pivots, "key").where("node <> pivot")
-                   .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    links = staged(_confirm(docs, id_col, text_col, pairs, shingle, percent), "verified")
-    groups = connected_components(links)
-
-    labelled = (members.join(pivots.select("key"), "key", "left_semi").join(groups, "node", "left")
-                .select("key", "node", "bits", F.coalesce("component", "node").alias("group")))
-    open_keys = labelled.groupBy("key").agg((F.min("group") < F.max("group")).alias("open")).where("open")
-    unsure = staged(labelled.join(open_keys.select("key"), "key", "left_semi"), "unsure")
-    # One bit per minimum: texts at the threshold differ in (1 - similarity) / 2 of them; six deviations more pass.
+    filed = (sigs.join(first, ["set_key", "node"], "left_semi").select("node", F.explode("keys").alias("key")))
+    shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = staged(filed.join(shared, "key").distinct(), "buckets")
+    # At the threshold (1 - similarity) / 2 of the bits differ; 4.5 standard deviations more pass.
     n, p = bands * rows, (100 - percent) / 200
-    most = int(n * p + 6 * (n * p * (1 - p)) ** 0.5)
-    apart = sum((F.bit_count(F.col("l.bits")[i].bitwiseXOR(F.col("r.bits")[i])) for i in range((n + 63) // 64)),
-                F.lit(0))
-    more = (unsure.alias("l").join(unsure.alias("r"), (F.col("l.key") == F.col("r.key"))
-                                   & (F.col("l.group") < F.col("r.group")) & (apart <= most))
-            .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
-    more = staged(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    late = _confirm(docs, id_col, text_col, more, shingle, percent)
-    groups = connected_components(links.unionByName(late).unionByName(copies))
+    radius = int(n * p + 4.5 * (n * p * (1 - p)) ** 0.5)
+    codes = members.join(sigs.select("node", F.col("bits").alias("code")), "node").withColumnRenamed("node", "id")
+    groups = connected_components(chained_codes(codes, "key", radius)).withColumnRenamed("node", "id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cells(batches):
+            for cell in each_cell(table):
+                a, b = _linked(cell, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    sets = shingle_sets(docs, id_col, text_col, groups.select("id"), shingle)
+    links = by_cell(dealt(groups, "component").join(sets, "id")).mapInArrow(compare, "a long, b long")
+    found = connected_components(links.unionByName(copies))
 
     sizes = sigs.groupBy("node").agg(F.max("n_shingles").alias("n"))
     out = (docs.select(F.col(id_col).alias("id")).join(sizes, F.col("id") == F.col("node"), "left").drop("node")
-           .join(groups, F.col("id") == F.col("node"), "left"))
+           .join(found, F.col("id") == F.col("node"), "left"))
     component = F.coalesce("component", F.col("id").cast("long"))
     return out.select(F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_shingles"),
                       component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
-
-
-def _confirm(docs: DataFrame, id_col: str, text_col: str, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    return verified(pairs, staged(shingle_sets(docs, id_col, text_col, nodes, shingle), "sets"), percent)
