@@ -117,7 +117,10 @@ def _grow(rows: dict[str, np.ndarray], bad: np.ndarray, cuts: int) -> Rule:
         best, best_gain = None, 1e-9
         for name, values in rows.items():
             own = values[inside]
-            for threshold in np.unique(np.quantile(own, np.linspace(0, 1, cuts), method="nearest")):
+            # Thresholds lie halfway between neighbouring values.
+            values_met = np.unique(own)
+            at = np.searchsorted(values_met, np.unique(np.quantile(own, np.linspace(0, 1, cuts), method="nearest")))
+            for threshold in (values_met[at[at > 0]] + values_met[at[at > 0] - 1]) / 2:
                 for above in (True, False):
                     chosen = own >= threshold if above else own < threshold
                     p, n = (chosen & bad[inside]).sum(), (chosen & ~bad[inside]).sum()
