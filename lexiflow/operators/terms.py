@@ -86,6 +86,19 @@ def word_count(terms: DataFrame, word_col: str = "word") -> DataFrame:
     return terms.groupBy(word_col).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def marked_rows(arrays: DataFrame, keep: Iterable[str], words_col: str = "words") -> DataFrame:
+    """One row per word of each array: ``keep``, ``word`` and ``first``, 1 once per distinct word of the array, else 0.
+
+    Summing ``first`` counts the arrays that hold a word, and counting rows its
+    occurrences, both in one aggregate per word.
+    """
+    keep = list(keep)
+    ordered = arrays.select(*keep, F.array_sort(words_col).alias("_s"))
+    placed = F.transform("_s", lambda w, i: F.struct(
+        w.alias("word"), F.when(F.get("_s", i - 1) == w, 0).otherwise(1).alias("first")))
+    return ordered.select(*keep, F.inline(placed))
+
+
 def cloud_term_rows(lines: DataFrame, stop: StopList, lexicon: Lexicon | None = None,
                     min_len: int | None = 2, keep: Iterable[str] = ("line_id",),
                     text_col: str = "text", key: str = "line_id") -> DataFrame:

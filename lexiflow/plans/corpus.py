@@ -9,7 +9,7 @@ registered under their own names and serve as test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.normalize import nfkc
@@ -23,7 +23,7 @@ from ..operators.similarity import block_cosine
 from ..operators.stoplist import StopList
 from ..session import checkpointed
 from ..sources.tables import table
-from ..sources.text import stopwords_from_table
+from ..sources.text import read_lines, stopwords_from_table
 from . import inputs
 
 # Blank lines: nothing but whitespace and separators.
@@ -162,6 +162,19 @@ def top_terms(spark: SparkSession, base: str, k: int = 100, min_len: int = 2,
     return top if filter_first else terms.min_length(top, min_len)
 
 
+def ranked_terms(lines: DataFrame, stop: StopList, k: int = 100, min_len: int = 2,
+                 text_col: str = "value") -> DataFrame:
+    """Top terms of any lines with any stop list, ranked as by ``top_terms``: word, cnt."""
+    rows = terms.cloud_term_rows(lines, stop, None, min_len=None, keep=(), text_col=text_col)
+    return terms.min_length(ranking.top_k(terms.word_count(rows), k), min_len)
+
+
+def text_files_top_terms(spark: SparkSession, text_path: str, stop_path: str, k: int = 100,
+                         min_len: int = 2) -> DataFrame:
+    """Top terms of the plain text files at ``text_path`` without the words listed at ``stop_path``: word, cnt."""
+    return ranked_terms(read_lines(spark, text_path), StopList.from_text(spark, stop_path), k, min_len)
+
+
 def top_terms_filter_first(spark: SparkSession, base: str, k: int = 100, min_len: int = 2) -> DataFrame:
     """Top terms with short words removed before ranking: word, cnt."""
     return top_terms(spark, base, k, min_len, filter_first=True)
@@ -326,14 +339,13 @@ def new_terms_by_day(spark: SparkSession, base: str) -> DataFrame:
 def document_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Files, lines and occurrences of every cloud term: word, files, lines, cnt.
 
-    Three stacked aggregates instead of several distinct counts: per (file,
-    line, word), then per (word, file), then per word. Each step is partially
-    aggregated before its shuffle, so a word found everywhere is never
-    gathered raw into one task.
+    A word's first occurrence is marked inside each line, so only partial
+    counts per word and file are shuffled, never a row per line and word.
     """
-    rows = _cloud_rows(spark, base, keep=("source_file", "line_id"))
-    per_line = rows.groupBy("source_file", "line_id", "word").agg(F.count(F.lit(1)).alias("c"))
-    per_file = per_line.groupBy("word", "source_file").agg(F.count(F.lit(1)).alias("l"), F.sum("c").alias("c"))
+    arrays = terms.cloud_term_arrays(inputs.corpus(spark, base), inputs.stop_list(spark, base),
+                                     inputs.lexicon(spark, base), keep=("source_file", "line_id"))
+    rows = terms.marked_rows(arrays, ("source_file",))
+    per_file = rows.groupBy("word", "source_file").agg(F.sum("first").alias("l"), F.count(F.lit(1)).alias("c"))
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("l").alias("lines"),
                                          F.sum("c").alias("cnt"))
 
@@ -351,8 +363,8 @@ def tfidf_keywords(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     n_files = _corpus_files(spark, base)
     rows = _cloud_rows(spark, base, keep=("source_file",))
     tf = rows.groupBy("source_file", "word").agg(F.count(F.lit(1)).alias("tf"))
-    # Rows per word here are the files holding it, so this window is bounded by the file count.
-    scored = (tf.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    scored = (tf.join(df, "word")
               .withColumn("score", F.col("tf") * F.log((F.lit(n_files) + 1) / (F.col("df") + 1))))
     top = ranking.top_n_per_group(scored, ["source_file"], [F.col("score").desc(), F.col("word").asc()], n)
     return top.select("source_file", "rank", "word", "tf", "df", "score")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.layouts import RECORD, render
+from ..functions.normalize import nfkc
 from ..functions.timeparts import seconds_between, utc_day, utc_hour
 from ..operators import ranking, terms
 from ..operators.similarity import block_cosine
@@ -265,36 +266,43 @@ def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("redelivered", F.col("delivered") - F.col("distinct_ids"))
 
 
-def approx_distinct_messages_per_station(spark: SparkSession, base: str, rsd: float = 0.01,
-                                         exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct messages per station: station_id, records, messages.
+def approx_distinct_messages_per_station(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct messages per station: station_id, records, messages.
 
-    A HyperLogLog sketch per station gives the estimate; stations whose
-    estimate is under ``exact_below`` are recounted exactly from their
-    (station, message) pairs, which keeps small counts exact without a
-    distinct pass over the big stations.
+    Two stacked counts, first per station and message, give the exact figure
+    at the cost of one shuffle of partial counts, so no sketch is needed.
     """
-    recs = unique_records(spark, base)
-    est = recs.groupBy("station_id").agg(F.count(F.lit(1)).alias("records"),
-                                         F.approx_count_distinct("msg", rsd).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select("station_id")
-    exact = (recs.join(small, "station_id", "left_semi").select("station_id", "msg").distinct()
-             .groupBy("station_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "station_id", "left")
-            .select("station_id", "records", F.coalesce("exact", "approx").cast("bigint").alias("messages")))
+    per_message = unique_records(spark, base).groupBy("station_id", "msg").agg(F.count(F.lit(1)).alias("n"))
+    return per_message.groupBy("station_id").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("messages"))
 
 
 def station_term_cloud(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """Weighted cloud of station messages: word, score (summed weight), records; top ``k`` by score."""
-    recs = unique_records(spark, base)
-    rows = terms.cloud_term_rows(recs, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
-                                 keep=("rec_id", "weight"), text_col="msg", key="rec_id")
-    per_rec = rows.groupBy("word", "rec_id").agg(F.sum("weight").alias("s"))
-    scored = per_rec.groupBy("word").agg(F.sum("s").cast("bigint").alias("score"),
-                                         F.count(F.lit(1)).alias("records"))
+    arrays = terms.cloud_term_arrays(unique_records(spark, base), inputs.stop_list(spark, base),
+                                     inputs.lexicon(spark, base), keep=("rec_id", "weight"), text_col="msg", key="rec_id")
+    scored = terms.marked_rows(arrays, ("weight",)).groupBy("word").agg(
+        F.sum("weight").cast("bigint").alias("score"), F.sum("first").alias("records"))
     return ranking.top_k(scored, k, [F.col("score").desc(), F.col("word").asc()])
 
 
+def message_corpus_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Demand at the stations against the corpus: title, records, total_weight, lines.
+
+    Texts are compared by their title: the NFKC form in lower case, letters and
+    numbers only. Every title of a record returns, with the corpus lines that
+    carry the same one.
+    """
+    def titled(rows: DataFrame, column: str) -> DataFrame:
+        title = F.regexp_replace(F.lower(nfkc(F.col(column))), r"[^\p{L}\p{N}]+", "")
+        return rows.withColumn("title", title).where("title <> ''")
+
+    messages = unique_records(spark, base).groupBy("msg").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
+    texts = inputs.corpus(spark, base).groupBy("text").agg(F.count(F.lit(1)).alias("n"))
+    demand = titled(messages, "msg").groupBy("title").agg(F.sum("n").alias("records"), F.sum("w").alias("total_weight"))
+    supply = titled(texts, "text").groupBy("title").agg(F.sum("n").alias("lines"))
+    return demand.join(supply, "title", "left").select("title", "records", "total_weight",
+                                                        F.coalesce("lines", F.lit(0)).alias("lines"))
+
 
 def station_similarity(spark: SparkSession, base: str) -> DataFrame:
     """Cosine between stations by the cloud terms of their messages: station_a, station_b, cosine."""

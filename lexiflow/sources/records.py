@@ -42,6 +42,6 @@ def quarantine(lines: DataFrame, line_col: str = "line", keep: Iterable[str] = (
             .where(F.col("reason").isNotNull()))
 
 
-def unique_deliveries(lines: DataFrame, id_col: str = "rec_id") -> DataFrame:
-    """One row per record id; redelivered copies are whole-row duplicates."""
-    return lines.dropDuplicates([id_col])
+def unique_deliveries(lines: DataFrame) -> DataFrame:
+    """Each record once; redelivered copies repeat the whole row, so a hash aggregate drops them."""
+    return lines.distinct()

@@ -103,5 +103,5 @@ def test_message_frequency_exact_for_shuffled_arrivals(spark):
     source = _run_drops(spark, jobs.STATION_SCHEMA, lines,
                         lambda src, ck: jobs.start_message_frequency(spark, src, out, ck))
     got = sorted((r["day"].isoformat(), r["msg"], r["records"], r["total_weight"])
-                 for r in jobs.finish_message_frequency(spark, f"{source}/*", out).collect())
+                 for r in jobs.finish_message_frequency(spark, out).collect())
     assert got == [("2026-10-01", "a", 1, 2), ("2026-10-02", "b", 1, 3), ("2026-10-06", "a", 1, 1)]
