@@ -19,22 +19,24 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 
 
-def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
              steps_per_check: int = 5, max_checks: int = 200) -> DataFrame:
     """Scores of every node: ``node``, ``score`` DOUBLE.
 
     ``nodes`` has a column ``node``; ``edges`` has ``a``, ``b``, ``w`` with one
     row per unordered pair of different nodes. A node without edges scores
-    ``1 - damping``.
+    ``1 - damping``. Raises if the scores still move after ``max_checks`` checks.
     """
     base = 1.0 - damping
+    edges = checkpointed(edges)
     directed = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("w").cast("double").alias("w"))
                 .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"),
                                           F.col("w").cast("double").alias("w"))))
-    totals = directed.groupBy("src").agg(F.sum("w").alias("total"))
+    totals = checkpointed(directed.groupBy("src").agg(F.sum("w").alias("total")))
     transitions = checkpointed(directed.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
-    scores = transitions.select(F.col("src").alias("node")).distinct().withColumn("score", F.lit(1.0))
-    scores = checkpointed(scores)
+    # Without damping a node's score is its share of all edge weight; that is close to the solution.
+    mean = totals.agg(F.avg("total")).first()[0] or 1.0
+    scores = totals.select(F.col("src").alias("node"), (F.lit(base) + F.lit(damping / mean) * F.col("total")).alias("score"))
     for _ in range(max_checks):
         previous = scores
         for _ in range(steps_per_check):
@@ -46,5 +48,7 @@ def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                  .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
         if moved is None or moved < tol:
             break
+    else:
+        raise RuntimeError(f"scores still move by {moved} after {max_checks * steps_per_check} steps")
     isolated = nodes.select("node").join(scores, "node", "left_anti").withColumn("score", F.lit(base))
     return scores.unionByName(isolated)

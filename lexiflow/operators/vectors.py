@@ -37,6 +37,33 @@ def count_vectors(counts: DataFrame, doc: str, vocab: DataFrame, word: str = "wo
     return entries.select(doc, _sparse(F.lit(size), F.col("_e")).alias("features"))
 
 
+def context_vectors(pairs: DataFrame, size: int = 256) -> DataFrame:
+    """One vector per word from the words found near it: word, vector ARRAY<DOUBLE>.
+
+    ``pairs`` has one row per unordered pair of words, ``word_a``, ``word_b``,
+    ``cnt``. A neighbour weighs its positive pointwise mutual information with
+    the word and is added, with a random sign, to one of ``size`` places that its
+    hash picks, so words with the same neighbours get close vectors. All
+    steps are joins and sums; words without a telling neighbour have no row.
+    """
+    near = (pairs.select(F.col("word_a").alias("word"), F.col("word_b").alias("other"), "cnt")
+            .unionByName(pairs.select(F.col("word_b").alias("word"), F.col("word_a").alias("other"), "cnt")))
+    totals = checkpointed(near.groupBy("word").agg(F.sum("cnt").alias("n")))
+    everything = float(totals.agg(F.sum("n")).first()[0] or 1)
+    weighed = (near.join(totals.withColumnRenamed("n", "n_word"), "word")
+               .join(totals.select(F.col("word").alias("other"), F.col("n").alias("n_other")), "other")
+               .withColumn("weight", F.log(F.col("cnt") * F.lit(everything) / F.col("n_word") / F.col("n_other")))
+               .where("weight > 0"))
+    code = F.xxhash64("other")
+    placed = weighed.select("word", F.pmod(code, F.lit(size)).cast("int").alias("place"),
+                            F.when(F.shiftright(code, 40).bitwiseAND(1) == 1, F.col("weight"))
+                            .otherwise(-F.col("weight")).alias("weight"))
+    sums = placed.groupBy("word", "place").agg(F.sum("weight").alias("weight"))
+    maps = sums.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("place", "weight"))).alias("m"))
+    return maps.select("word", F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(
+        F.try_element_at("m", i), F.lit(0.0))).alias("vector"))
+
+
 def nearest_neighbours(items: DataFrame, queries: DataFrame, k: int = 10, max_queries: int = 10_000,
                        key: str = "word", vector: str = "vector") -> DataFrame:
     """For each query key, the ``k`` items of highest cosine: query, neighbour, rank, cosine.

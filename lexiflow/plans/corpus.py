@@ -9,7 +9,7 @@ registered under their own names and serve as test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.normalize import nfkc
@@ -405,11 +405,75 @@ def term_cooccurrence(spark: SparkSession, base: str, window: int = 4, min_count
 
 def lexicon_misses(spark: SparkSession, base: str) -> DataFrame:
     """Han characters left as one-character cuts and not themselves words: word, cnt, lines."""
-    rows = terms.segment_rows(inputs.corpus(spark, base), inputs.lexicon(spark, base))
-    singles = rows.where((F.col("tag") == "han") & (F.length("word") == 1))
-    misses = singles.join(broadcast_if_small(inputs.lexicon_words(spark, base)), "word", "left_anti")
-    per_line = misses.groupBy("word", "line_id").agg(F.count(F.lit(1)).alias("c"))
-    return per_line.groupBy("word").agg(F.sum("c").alias("cnt"), F.count(F.lit(1)).alias("lines"))
+    lines = terms.with_words(inputs.corpus(spark, base), inputs.lexicon(spark, base), False)
+    singles = lines.select(F.filter("_w", lambda w: (F.length(w) == 1) & w.rlike(r"\p{IsHan}")).alias("words"))
+    misses = terms.marked_rows(singles, ()).join(
+        broadcast_if_small(inputs.lexicon_words(spark, base)), "word", "left_anti")
+    return misses.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"), F.sum("first").alias("lines"))
+
+
+# ---------------------------------------------------------------- comparisons
+
+def channel_distinctive_terms(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """The ``n`` cloud terms that set each channel apart from the others: channel, rank, word, cnt, other_cnt, score.
+
+    Words more frequent in the channel than elsewhere are ranked by their
+    log-likelihood ratio against all other channels; lines without a channel
+    are left out. The counts per channel and word are made once and reused for
+    the totals.
+    """
+    rows = terms.cloud_term_rows(inputs.corpus(spark, base).where("channel IS NOT NULL"), inputs.stop_list(spark, base),
+                                 inputs.lexicon(spark, base), keep=("channel",))
+    counts = checkpointed(rows.groupBy("channel", "word").agg(F.count(F.lit(1)).alias("cnt")))
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
+    per_word = counts.groupBy("word").agg(F.sum("cnt").alias("_word"))
+    per_channel = counts.groupBy("channel").agg(F.sum("cnt").alias("_here"))
+    both = (counts.join(per_word, "word").join(per_channel, "channel")
+            .withColumn("other_cnt", F.col("_word") - F.col("cnt")).withColumn("_there", F.lit(total) - F.col("_here")))
+
+    def product(a: str, b: str):  # beyond 64 bits for large corpora
+        return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+
+    def part(cnt: str, size: str):
+        expected = F.col(size) * (F.col("_word") / F.lit(float(total)))
+        return F.when(F.col(cnt) > 0, F.col(cnt) * F.log(F.col(cnt) / expected)).otherwise(0.0)
+
+    scored = (both.where(product("cnt", "_there") > product("other_cnt", "_here"))
+              .withColumn("score", 2 * (part("cnt", "_here") + part("other_cnt", "_there"))))
+    top = ranking.top_n_per_group(scored, ["channel"], [F.col("score").desc(), F.col("word").asc()], n)
+    return top.select("channel", "rank", "word", "cnt", "other_cnt", "score")
+
+
+def rising_terms(spark: SparkSession, base: str, n: int = 10, days: int = 7) -> DataFrame:
+    """The ``n`` cloud terms of each UTC day that rose most against the ``days`` before: day, rank, word, cnt, before, score.
+
+    score = days * cnt / (before + days), where ``before`` counts the word in the
+    ``days`` dates before. The first dates of the corpus, which have no full
+    span before them, are left out.
+    """
+    lines = inputs.corpus(spark, base).where(F.col("written_at").isNotNull()).withColumn("day", utc_day(F.col("written_at")))
+    first = lines.agg(F.min("day")).first()[0]
+    rows = terms.cloud_term_rows(lines, inputs.stop_list(spark, base), inputs.lexicon(spark, base), keep=("day",))
+    counts = rows.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    earlier = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    scored = (counts.withColumn("before", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)))
+              .where(F.col("day") >= F.date_add(F.lit(first).cast("date"), days))
+              .withColumn("score", days * F.col("cnt") / (F.col("before") + days)))
+    top = ranking.top_n_per_group(scored, ["day"], [F.col("score").desc(), *ranking.by_count()], n)
+    return top.select("day", "rank", "word", "cnt", "before", "score")
+
+
+def term_titles(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """The ``n`` most repeated line texts that contain each cloud term: word, rank, text, lines.
+
+    Equal texts are counted first, so each is segmented once however often it repeats.
+    """
+    texts = inputs.corpus(spark, base).groupBy("text").agg(F.count(F.lit(1)).alias("lines"))
+    arrays = terms.cloud_term_arrays(texts, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
+                                     keep=("text", "lines"), key="text")
+    rows = arrays.select("text", "lines", F.explode(F.array_distinct("words")).alias("word"))
+    top = ranking.top_n_per_group(rows, ["word"], [F.col("lines").desc(), F.col("text").asc()], n)
+    return top.select("word", "rank", "text", "lines")
 
 
 # ---------------------------------------------------------------- corpus profile
@@ -452,19 +516,13 @@ def stopword_hit_rate(spark: SparkSession, base: str) -> DataFrame:
 def vocabulary_stats(spark: SparkSession, base: str) -> DataFrame:
     """One row: lines, blank_lines, terms, distinct_terms, cloud_terms, distinct_cloud_terms."""
     lines = inputs.corpus(spark, base)
-    line_stats = lines.agg(F.count(F.lit(1)).alias("v"), F.count(F.when(_blank(F.col("text")), 1)).alias("b"))
-    all_counts = terms.word_count(lines.select(F.explode(terms.term_words(F.col("text"))).alias("word")))
-    cloud_counts = terms.word_count(_cloud_rows(spark, base, keep=()))
-    metrics = (line_stats.select(F.lit("lines").alias("m"), F.col("v"))
-               .unionByName(line_stats.select(F.lit("blank_lines").alias("m"), F.col("b").alias("v")))
-               .unionByName(all_counts.agg(F.sum("cnt").alias("v")).select(F.lit("terms").alias("m"), "v"))
-               .unionByName(all_counts.agg(F.count(F.lit(1)).alias("v")).select(F.lit("distinct_terms").alias("m"), "v"))
-               .unionByName(cloud_counts.agg(F.sum("cnt").alias("v")).select(F.lit("cloud_terms").alias("m"), "v"))
-               .unionByName(cloud_counts.agg(F.count(F.lit(1)).alias("v"))
-                            .select(F.lit("distinct_cloud_terms").alias("m"), "v")))
-    names = ["lines", "blank_lines", "terms", "distinct_terms", "cloud_terms", "distinct_cloud_terms"]
-    return metrics.agg(*[F.coalesce(F.max(F.when(F.col("m") == n, F.col("v"))), F.lit(0)).cast("bigint").alias(n)
-                         for n in names])
+    every = terms.word_count(lines.select(F.explode(terms.term_words(F.col("text"))).alias("word")))
+    cloud = terms.word_count(_cloud_rows(spark, base, keep=()))
+    parts = [lines.agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(_blank(F.col("text")), 1)).alias("blank_lines")),
+             every.agg(F.sum("cnt").alias("terms"), F.count(F.lit(1)).alias("distinct_terms")),
+             cloud.agg(F.sum("cnt").alias("cloud_terms"), F.count(F.lit(1)).alias("distinct_cloud_terms"))]
+    table_of_parts = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+    return table_of_parts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in table_of_parts.columns])
 
 
 # ---------------------------------------------------------------- approximate and sampled

@@ -10,14 +10,19 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+# Scans of up to so many splits, a few GB at most, may be shuffled to use more cores.
+MAX_SPREAD_SPLITS = 16
+
+
 def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has.
+    """Spread a scan of few splits over all cores.
 
     A small table stored as one or two Parquet row groups scans in one or two
-    tasks, which leaves CPU-heavy segmentation on one core. Large inputs have
-    many more splits than cores and are returned untouched, with no shuffle.
+    tasks, which leaves CPU-heavy segmentation on one core. Larger tables are
+    returned untouched, with no shuffle, also where the cluster has more cores
+    than they have splits.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(target)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min(cores, MAX_SPREAD_SPLITS):
+        return df.repartition(cores * per_core)
     return df

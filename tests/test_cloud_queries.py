@@ -81,6 +81,30 @@ SQL = {
       SELECT line_id, rank::INT, word, score FROM (
         SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, word) AS rank FROM scored)
       WHERE rank <= 3""",
+    "channel_distinctive_terms": CLOUD + """
+      , n AS (SELECT channel, word, count(*) AS a FROM cloud WHERE channel IS NOT NULL GROUP BY 1, 2)
+      , t AS (SELECT channel, word, a, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY channel) AS c,
+                     sum(a) OVER () - sum(a) OVER (PARTITION BY channel) AS d FROM n)
+      , scored AS (SELECT channel, word, a, b, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+                     + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * (a + b) / (c + d))) END) AS score
+                   FROM t WHERE a * d > b * c)
+      SELECT channel, rank::INT, word, a, b::BIGINT, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY channel ORDER BY score DESC, word) AS rank FROM scored)
+      WHERE rank <= 20""",
+    "rising_terms": CLOUD + """
+      , n AS (SELECT (written_at AT TIME ZONE 'UTC')::DATE AS day, word, count(*) AS cnt
+              FROM cloud WHERE written_at IS NOT NULL GROUP BY 1, 2)
+      , scored AS (SELECT x.day, x.word, x.cnt, coalesce(sum(y.cnt), 0)::BIGINT AS before
+                   FROM n x LEFT JOIN n y ON x.word = y.word AND y.day BETWEEN x.day - 7 AND x.day - 1 GROUP BY 1, 2, 3)
+      SELECT day, rank::INT, word, cnt, before, 7 * cnt / (before + 7) AS score FROM (
+        SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * cnt / (before + 7) DESC, cnt DESC, word) AS rank
+        FROM scored WHERE day >= (SELECT (min(written_at) AT TIME ZONE 'UTC')::DATE + 7 FROM title_lines))
+      WHERE rank <= 10""",
+    "term_titles": CLOUD + """
+      , n AS (SELECT c.word, t.text, count(DISTINCT t.line_id) AS lines
+              FROM cloud c JOIN title_lines t USING (line_id) GROUP BY 1, 2)
+      SELECT word, rank::INT, text, lines FROM (
+        SELECT *, row_number() OVER (PARTITION BY word ORDER BY lines DESC, text) AS rank FROM n) WHERE rank <= 3""",
     "lexicon_misses": """
       SELECT word, count(*) AS cnt, count(DISTINCT line_id) AS lines FROM seg
       ANTI JOIN (SELECT DISTINCT word AS w FROM lexicon_entries) d ON seg.word = d.w

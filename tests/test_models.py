@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.operators.discovery import discover_words
-from lexiflow.operators.vectors import cluster_by_profile, count_vectors, nearest_neighbours, vocabulary
+from lexiflow.operators.vectors import cluster_by_profile, context_vectors, count_vectors, nearest_neighbours, vocabulary
 from lexiflow.plans import corpus, models
 
 
@@ -82,6 +82,22 @@ def test_nearest_neighbours_match_numpy(spark):
         assert [c for _, _, c in found] == pytest.approx([sims[k] for k in best])
 
 
+def test_words_in_the_same_company_are_neighbours(spark):
+    # Made-up lines: "sofa" and "couch" share their neighbours, as do "rain" and "snow".
+    rnd = random.Random(2)
+    company = {"sofa": "room", "couch": "room", "rain": "sky", "snow": "sky"}
+    lines = []
+    for _ in range(400):
+        word = rnd.choice(list(company))
+        lines.append(([f"{company[word]}{rnd.randint(1, 6)}", word, f"{company[word]}{rnd.randint(1, 6)}",
+                       f"any{rnd.randint(1, 20)}"],))
+    pairs = corpus.cooccurrence_pairs(spark.createDataFrame(lines, "words ARRAY<STRING>"))
+    vectors = context_vectors(pairs.groupBy("word_a", "word_b").agg(F.count("*").alias("cnt")))
+    asked = spark.createDataFrame([(w,) for w in company], "word STRING")
+    best = {r["query"]: r["neighbour"] for r in nearest_neighbours(vectors, asked, k=1).collect()}
+    assert best == {"sofa": "couch", "couch": "sofa", "rain": "snow", "snow": "rain"}
+
+
 def test_count_vectors_hold_every_word_once(spark):
     counts = spark.createDataFrame([("d1", "b", 2), ("d1", "a", 1), ("d2", "c", 5), ("d2", "a", 3)],
                                    "doc STRING, word STRING, cnt BIGINT")
@@ -124,7 +140,7 @@ def test_lda_topics_shape(spark, sf0001):
 
 
 def test_word_vector_neighbours_shape(spark, sf0001):
-    found = models.word_vector_neighbors(spark, sf0001, frequent=20, k=5, min_count=2).collect()
+    found = models.word_vector_neighbors(spark, sf0001, frequent=20, k=5).collect()
     by_word = {}
     for r in found:
         by_word.setdefault(r["word"], []).append((r["rank"], r["cosine"], r["neighbour"]))

@@ -62,18 +62,32 @@ def test_top_terms_published_after_each_batch(spark):
     assert [r[0] for r in spark.read.text(f"{out}/weights").collect()] == ["(sea,3)"]
 
 
-def test_windowed_counts_skip_late_lines(spark):
-    out = _folder(spark, "win")
+def test_windowed_counts_are_exact_in_any_order(spark):
     stop, lexicon = StopList.from_words(spark, ["the"]), Lexicon(["月亮", "六便士"])
-    source = _run_drops(spark, jobs.CORPUS_SCHEMA, _corpus_rows(),
-                        lambda src, ck: jobs.start_windowed_term_counts(spark, src, stop, lexicon, out, ck))
-    got = sorted(tuple(r) for r in jobs.finish_windowed_term_counts(spark, f"{source}/*", stop, lexicon, out).collect())
-    batch = jobs.windowed_term_counts(spark.createDataFrame(_corpus_rows(), jobs.CORPUS_SCHEMA), stop, lexicon)
-    assert got == sorted(tuple(r) for r in batch.collect())
-    assert "late" not in {w for _, w, _ in got}
-    emitted = spark.read.parquet(f"{out}/final").count()
-    assert 0 < emitted < len(got)
-    assert ("月亮" in {w for _, w, _ in got}) and ("sun" in {w for _, w, _ in got})
+    rows = _corpus_rows()
+    batch = jobs.windowed_term_counts(spark.createDataFrame(rows, jobs.CORPUS_SCHEMA), stop, lexicon)
+    expected = sorted(tuple(r) for r in batch.collect())
+    assert "late" not in {w for _, w, _ in expected} and {"月亮", "sun"} <= {w for _, w, _ in expected}
+    # The second order brings timely lines of hours that were closed before.
+    for order in (rows, [rows[6], rows[0], rows[5], rows[3], rows[1], rows[2], rows[4]]):
+        out = _folder(spark, "win")
+        _run_drops(spark, jobs.CORPUS_SCHEMA, order,
+                   lambda src, ck: jobs.start_windowed_term_counts(spark, src, stop, lexicon, out, ck))
+        assert sorted(tuple(r) for r in jobs.read_windowed_term_counts(spark, out).collect()) == expected
+        closed = {tuple(r) for r in jobs.read_windowed_term_counts(spark, out, closed_only=True).collect()}
+        last = max(r[6] for r in rows)
+        assert closed == {r for r in expected if r[0] + dt.timedelta(hours=25) <= last}
+
+
+def test_late_lines_are_counted_by_hour_of_ingestion(spark):
+    out = _folder(spark, "late")
+    rows = _corpus_rows()
+    _run_drops(spark, jobs.CORPUS_SCHEMA, rows, lambda src, ck: jobs.start_late_line_report(spark, src, out, ck))
+    expected = {}
+    for r in rows:
+        hour = r[6].replace(minute=0)
+        expected[hour] = expected.get(hour, 0) + (r[6] - r[5] > dt.timedelta(hours=24))
+    assert {r["ingest_hour"]: r["late_lines"] for r in jobs.read_late_line_report(spark, out).collect()} == expected
 
 
 def test_station_ingest_drops_redeliveries_across_drops(spark):
