@@ -34,9 +34,7 @@ def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                                           F.col("w").cast("double").alias("w"))))
     totals = checkpointed(directed.groupBy("src").agg(F.sum("w").alias("total")))
     transitions = checkpointed(directed.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
-    # Without damping a node's score is its share of all edge weight; that is close to the solution.
-    mean = totals.agg(F.avg("total")).first()[0] or 1.0
-    scores = totals.select(F.col("src").alias("node"), (F.lit(base) + F.lit(damping / mean) * F.col("total")).alias("score"))
+    scores = totals.select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
     for _ in range(max_checks):
         previous = scores
         for _ in range(steps_per_check):

@@ -1,8 +1,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from lexiflow.operators.graph import textrank
 from lexiflow.operators.similarity import block_cosine
 
 
@@ -53,3 +55,20 @@ def test_top_n_per_key(vectors, max_keys):
     for a, partners in expected.items():
         assert sorted(got[a]) == [(i + 1, b) for i, (_, b) in enumerate(sorted(partners)[:3])]
     assert "lonely" not in got
+
+
+def test_textrank_matches_direct_solution(spark):
+    rnd = random.Random(5)
+    # A large component, a pair of its own and a node without edges.
+    edges = {(a, b): rnd.randint(1, 9) for a in range(30) for b in range(a + 1, 30) if rnd.random() < 0.2}
+    edges[(30, 31)] = 2
+    weights = np.zeros((33, 33))
+    for (a, b), w in edges.items():
+        weights[a, b] = weights[b, a] = w
+    flow = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    expected = np.linalg.solve(np.eye(33) - 0.85 * flow.T, np.full(33, 0.15))
+    got = textrank(spark.createDataFrame([(f"n{i}",) for i in range(33)], "node STRING"),
+                   spark.createDataFrame([(f"n{a}", f"n{b}", w) for (a, b), w in edges.items()], "a STRING, b STRING, w BIGINT"))
+    scores = {r["node"]: r["score"] for r in got.collect()}
+    assert len(scores) == 33
+    assert all(scores[f"n{i}"] == pytest.approx(v, rel=1e-4) for i, v in enumerate(expected))
