@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 PAIR_SCHEMA = "key_a STRING, key_b STRING, cosine DOUBLE"
 
 
@@ -82,8 +84,9 @@ def block_cosine(vectors: DataFrame, key: str, feature: str, weight: str,
     The block count keeps a block within ``max_block_keys`` keys (the task's
     score matrix) and ``max_block_rows`` vector entries (the task's input).
     """
-    rows = vectors.select(F.col(key).cast("string").alias("k"), F.col(feature).cast("string").alias("f"),
-                          F.col(weight).cast("double").alias("w"))
+    # Read twice, for the sizes and for the products.
+    rows = checkpointed(vectors.select(F.col(key).cast("string").alias("k"), F.col(feature).cast("string").alias("f"),
+                                       F.col(weight).cast("double").alias("w")))
     sizes = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).agg(
         F.count(F.lit(1)).alias("keys"), F.sum("n").alias("rows")).first()
     blocks = max(1, math.ceil((sizes["keys"] or 0) / max_block_keys), math.ceil((sizes["rows"] or 0) / max_block_rows))

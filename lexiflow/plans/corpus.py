@@ -602,8 +602,8 @@ def line_keywords(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """
     n_files = _corpus_files(spark, base)
     rows = _cloud_rows(spark, base, keep=("line_id", "source_file"))
-    tf = rows.groupBy("line_id", "source_file", "word").agg(F.count(F.lit(1)).alias("tf"))
-    df = rows.select("word", "source_file").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    tf = checkpointed(rows.groupBy("line_id", "source_file", "word").agg(F.count(F.lit(1)).alias("tf")))
+    df = tf.select("word", "source_file").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = tf.join(df, "word").withColumn("score", F.col("tf") * F.log((F.lit(n_files) + 1) / (F.col("df") + 1)))
     top = ranking.top_n_per_group(scored, ["line_id"], [F.col("score").desc(), F.col("word").asc()], n)
     return top.select("line_id", "rank", "word", "score")

@@ -123,6 +123,17 @@ def test_profiles_with_disjoint_vocabularies_cluster_apart(spark):
     assert len(evens) == 1 and len(odds) == 1 and evens != odds
 
 
+def test_planted_topics_separate(spark):
+    """Made-up documents that each draw on one of three sets of words, beside words common to all."""
+    rows = [(f"d{d}", f"t{d % 3}w{k}", 3 + (d * k) % 4) for d in range(60) for k in range(12) if (d + k) % 4]
+    rows += [(f"d{d}", f"common{k}", 2) for d in range(60) for k in range(5)]
+    counts = spark.createDataFrame(rows, "doc STRING, word STRING, cnt BIGINT")
+    found = {}
+    for r in models.topics_of(counts, "doc", 3, top_words=8).collect():
+        found.setdefault(r["topic"], set()).add(r["word"][:2])
+    assert sorted(map(sorted, found.values())) == [["t0"], ["t1"], ["t2"]]
+
+
 def test_lda_topics_shape(spark, sf0001):
     topics = models.lda_topics(spark, sf0001, topics=4, top_words=5, iterations=10).collect()
     by_topic = {}

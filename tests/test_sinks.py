@@ -1,6 +1,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.session import checkpoint_root
@@ -52,6 +53,20 @@ def test_collection_append_and_fields(spark):
     assert docs.where(F.length("oid") == 24).count() == 2
 
 
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_collection_in_any_format(spark, fmt):
+    path = _target(spark, "any")
+    # Made-up documents.
+    rows = spark.createDataFrame([(("a1",), "[MyWord(filed=sun, weigh=3)]", 5), (("a2",), None, None)],
+                                 "_id STRUCT<`$oid`: STRING>, my_word STRING, run INT")
+    coll.save_collection(rows, fmt, path)
+    coll.save_collection(rows.limit(1), fmt, path, compression="gzip")
+    docs = coll.load_collection(spark, fmt, path)
+    assert coll.count_rows(docs).first()["n"] == 3
+    got = sorted((r["oid"], r["my_word"] or "") for r in coll.with_my_word(docs).collect())
+    assert got == [("a1", "[MyWord(filed=sun, weigh=3)]")] * 2 + [("a2", "")]
+
+
 def test_read_lines_keeps_blank_and_drops_final_cr(spark):
     path = _target(spark, "lines")
     os.makedirs(path)
