@@ -5,7 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +41,11 @@ BOILERPLATE_WORDS = frozenset(
     "newsletter notice notices paywall popup promo promotion recommended related replies reply respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split())
 _ARTICLE_TAGS = frozenset({"article", "main"})
+_HEADER = frozenset({"header"})
+# Words that only say where or how a named element stands: "site-footer" is a footer, "has-sidebar" no sidebar.
+PLACE_WORDS = frozenset(
+    "area bar body bottom block box container global inner item left list main outer page panel primary right secondary "
+    "section site top wrap wrapper".split())
 
 
 def blocks_of(page: str | None) -> Iterator[tuple[str, str]]:
@@ -86,18 +92,69 @@ def blocks_of(page: str | None) -> Iterator[tuple[str, str]]:
     yield from ended()
 
 
-def rank_of(role: str) -> int:
-    """2 for text inside an article, 1 for other text, 0 for boilerplate by the names in its role."""
-    inside = False
+def _named(names: str, words: frozenset[str]) -> bool:
+    """Whether one whole name among ``names`` is made of ``words``, alone or with place words."""
+    for name in names.replace(".", " ").split():
+        parts = set(re.findall(r"[^\W\d_]+", name))
+        if parts & words and parts <= words | PLACE_WORDS:
+            return True
+    return False
+
+
+@lru_cache(100_000)
+def rank_of(role: str, holders: frozenset[str] = frozenset()) -> int:
+    """2 for text inside an article, 1 for other text, 0 for boilerplate by the elements in its role and their names.
+
+    The names of html, body and the elements in ``holders`` (by their roles) do not count.
+    """
+    inside, path = False, ""
     for element in role.split(">"):
+        path = f"{path}>{element}" if path else element
         tag, _, names = element.partition(".")
-        words = set(re.split(r"[^a-z]+", names))
-        if tag in BOILERPLATE_TAGS or (tag == "header" or "header" in words) and not inside or words & BOILERPLATE_WORDS:
+        if tag in BOILERPLATE_TAGS or tag == "header" and not inside:
             return 0
-        inside = inside or tag in _ARTICLE_TAGS or "main" in words or "article" in words
+        if tag in ("html", "body"):
+            continue
+        if path not in holders and (_named(names, BOILERPLATE_WORDS) or not inside and _named(names, _HEADER)):
+            return 0
+        inside = inside or tag in _ARTICLE_TAGS or _named(names, _ARTICLE_TAGS)
     return 2 if inside else 1
 
 
+@lru_cache(100_000)
+def _around_article(role: str) -> tuple[str, ...]:
+    """The elements of a role that are named as boilerplate but have an article or a main heading in them."""
+    named, around, path = [], [], ""
+    for element in role.split(">"):
+        path = f"{path}>{element}" if path else element
+        tag, _, names = element.partition(".")
+        if tag in BOILERPLATE_TAGS or tag == "header" and not around:
+            return ()
+        if tag not in ("html", "body") and _named(names, BOILERPLATE_WORDS | _HEADER):
+            named.append(path)
+        elif tag in _ARTICLE_TAGS or tag == "h1":
+            around = list(named)
+    return tuple(around)
+
+
+def article_holders(blocks: Iterable[tuple[str, str]]) -> frozenset[str]:
+    """The elements, by their roles, that are named as boilerplate but hold the article of the page.
+
+    They have an article or a main heading in them, and more than half of the
+    page's text that is no boilerplate otherwise. Lists of related articles
+    have less.
+    """
+    around = frozenset(path for role, _ in blocks for path in _around_article(role))
+    if not around:
+        return around
+    sizes: Counter[str] = Counter()
+    for role, text in blocks:
+        if rank_of(role, around):
+            sizes[""] += len(text)
+            sizes.update({path: len(text) for path in around if f"{role}>".startswith(f"{path}>")})
+    return frozenset(path for path in around if 2 * sizes[path] > sizes[""])
+
+
 def fixed_slots(pages: DataFrame, least_pages: int = 3, least_share: float = 0.05) -> DataFrame:
     """The places of each host's template that always hold the same text: host, roles.
 
@@ -141,7 +198,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Each host's template is deduced from all its pages (``fixed_slots``). What
     is left are slots, of which those named as menus, notices, adverts, comments
-    and the like are dropped. If a page has slots inside an article, only those
+    and the like are dropped, unless they hold the article. If a page has slots inside an article, only those
     count. Unnamed headings and paragraphs of an article are always kept, also if they
     repeat on many pages. Blocks are joined by two newlines.
 
@@ -153,21 +210,19 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     fixed = small_side(staged(fixed_slots(rows.select("host", "html")), "templates"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks: dict[str, int] = {}
         for batch in batches:
             texts = []
             for page, roles in zip(batch.column("html").to_pylist(), batch.column("roles").to_pylist(), strict=True):
                 found: dict[int, list[str]] = {0: [], 1: [], 2: []}
                 roles = set(roles or ())
-                for role, text in blocks_of(page):
-                    if role not in ranks:
-                        ranks[role] = rank_of(role)
-                    plain = ranks[role] == 2 and role.rpartition(">")[2] in _PHRASING
+                blocks = list(blocks_of(page))
+                holders = article_holders(blocks)
+                for role, text in blocks:
+                    rank = rank_of(role, holders)
+                    plain = rank == 2 and role.rpartition(">")[2] in _PHRASING
                     if plain or role not in roles:
-                        found[ranks[role]].append(text)
+                        found[rank].append(text)
                 texts.append("\n\n".join(found[2] or found[1]))
-            if len(ranks) > 100_000:
-                ranks.clear()
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["id", "url", "text"])
 

@@ -31,6 +31,19 @@ def test_main_text(spark):
     assert page_templates.main_text(pages.limit(0)).collect() == []
 
 
+def test_main_text_in_named_wrappers(spark):
+    story = "<article><h1>Title</h1><p>Story of the day.</p></article>"
+    tail = "<div class='site-footer'>Imprint</div><div class='related'><article><p>Other.</p></article></div>"
+    bodies = [f"<body class='{name}'>{story}{tail}</body>" for name in ("has-sidebar", "no-sidebar", "fixed-header", "sidebar")]
+    bodies += [f"<body><div class='{name}'>{story}</div>{tail}</body>" for name in ("has-sidebar", "fixed-header", "widget")]
+    bodies += [f"<body><div class='{name}'><h1>Title</h1><p>Story of the day.</p><div class='comment-list'>No.</div></div>"
+               "<div class='site-footer'>Imprint</div></body>" for name in ("no-sidebar", "sidebar")]
+    pages = spark.createDataFrame([(k, f"http://h{k}.org/", f"<html>{b}</html>", "h", "t", 0) for k, b in enumerate(bodies)],
+                                  PAGES)
+    got = {r.page_id: r.text for r in page_templates.main_text(pages).collect()}
+    assert got == dict.fromkeys(range(len(bodies)), "Title\n\nStory of the day.")
+
+
 def test_url_rules(spark):
     urls = ["http://example.org/es/1", "https://www.Example.ORG/en/12?x=/es/", "http://example.org/en/2", "http://a.com/de/",
             "http://a.com/fr/x#y", "http://notexample.org/es/", "http://www.cheap-pills.example.net/a", "no scheme", None,
