@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,9 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}}
 _PHRASING = frozenset("p h1 h2 h3 h4 h5 h6".split())
+# Elements that hold content themselves, unlike the containers around them.
+CONTENT = _PHRASING | frozenset("blockquote caption dd dl dt figcaption figure hgroup legend li ol pre summary table tbody td "
+                                "tfoot th thead tr ul".split())
 # Elements, and words in class, id or role names, that hold menus, notices, adverts and the like.
 BOILERPLATE_TAGS = SILENT | frozenset("nav footer aside form menu dialog".split())
 BOILERPLATE_WORDS = frozenset(
@@ -155,42 +160,70 @@ def article_holders(blocks: Iterable[tuple[str, str]]) -> frozenset[str]:
     return frozenset(path for path in around if 2 * sizes[path] > sizes[""])
 
 
-def fixed_slots(pages: DataFrame, least_pages: int = 3, least_share: float = 0.05) -> DataFrame:
+@lru_cache(100_000)
+def container_of(role: str) -> str | None:
+    """The innermost container in a role whose own text is content: None if text stands in the container itself."""
+    elements = role.split(">")
+    n = len(elements)
+    while n and elements[n - 1].partition(".")[0] in CONTENT:
+        n -= 1
+    return ">".join(elements[:n]) if n < len(elements) else None
+
+
+def ranked(page: str | None) -> list[tuple[str, str, int]]:
+    """The blocks of a page, each with its role, text and rank."""
+    blocks = list(blocks_of(page))
+    holders = article_holders(blocks)
+    return [(role, text, rank_of(role, holders)) for role, text in blocks]
+
+
+def _story(blocks: list[tuple[str, str, int]]) -> list[str]:
+    """The headings, paragraphs and the like by which pages count as equal, or all texts of a page without any."""
+    best = max((rank for _, _, rank in blocks), default=0)
+    texts = [(role, text) for role, text, rank in blocks if rank == best]
+    return [text for role, text in texts if container_of(role) is not None] or [text for _, text in texts]
+
+
+def fixed_slots(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """The places of each host's template that always hold the same text: host, roles.
 
     ``pages`` has host and html. Tokens are the roles and the texts in them. Each
     token's occurrence vector, how often it occurs on each page of the host, is
     summed to a fingerprint, so tokens with equal vectors form a class wherever
-    their rows lie. A class is valid with ``least_pages`` different pages and
-    ``least_share`` of the host's. A text nests in the role it stands in: where
-    both are of one class, the text belongs to the template and the role is no
-    slot for content. Equal pages count once.
+    their rows lie. A text nests in the role it stands in: where both are of one
+    class, the text belongs to the template and the role is no slot for content.
+
+    Only the pages that have a role, those of its layout, count for it, so the
+    size of the host has no influence. Of these, ``least_pages`` must differ in
+    their headings and paragraphs: copies of one page say nothing about the template.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page, text in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
-                blocks = list(blocks_of(text))
-                counts = Counter(blocks) + Counter((role, None) for role, _ in blocks)
-                rows += [(host, page, role, text, n) for (role, text), n in counts.items()]
-                rows.append((host, page, "", None, 1))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+                blocks = ranked(text)
+                story = "\n".join(_story(blocks))
+                digest = int.from_bytes(hashlib.blake2b(story.encode("utf-8", "replace"), digest_size=8).digest(), "big",
+                                        signed=True)
+                # Boilerplate by name is dropped anyway.
+                counts = Counter((role, text) for role, text, rank in blocks if rank)
+                counts += Counter((role, None) for role, _, rank in blocks if rank)
+                rows += [(host, page, digest, role, text, n) for (role, text), n in counts.items()]
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["host", "page", "role", "text", "n"])
+                                             ["host", "page", "story", "role", "text", "n"])
 
     tokens = (pages.select("host", F.xxhash64("html").alias("page"), "html")
-              .mapInArrow(run, "host string, page long, role string, text string, n long")
-              .select("host", "page", "role", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text"), "n")
+              .mapInArrow(run, "host string, page long, story long, role string, text string, n long")
+              .select("host", "page", "story", "role", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text"), "n")
               .distinct())
     vectors = tokens.groupBy("host", "role", "text").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
-    roles = vectors.where("text is null").select("host", "role", "vector", "pages")
-    sizes = roles.where("role = ''").select("host", F.col("pages").alias("all"))
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count_distinct("story").alias("stories"))
+    roles = vectors.where("text is null").select("host", "role", "vector", "stories")
     return (vectors.where("text is not null").select("host", "role", "vector").join(roles, ["host", "role", "vector"])
-            .join(sizes, "host").where((F.col("pages") >= least_pages) & (F.col("pages") >= least_share * F.col("all")))
-            .groupBy("host").agg(F.collect_set("role").alias("roles")))
+            .where(F.col("stories") >= least_pages).groupBy("host").agg(F.collect_set("role").alias("roles")))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -199,8 +232,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Each host's template is deduced from all its pages (``fixed_slots``). What
     is left are slots, of which those named as menus, notices, adverts, comments
     and the like are dropped, unless they hold the article. If a page has slots inside an article, only those
-    count. Unnamed headings and paragraphs of an article are always kept, also if they
-    repeat on many pages. Blocks are joined by two newlines.
+    count. Headings, paragraphs, lists, quotes and the like are never dropped just
+    because they repeat: inside an article they always stay, elsewhere they go only with a
+    container that holds nothing but repeated text. Blocks are joined by two newlines.
 
     A null or empty page has an empty text. Pages without a host form one group.
     One row returns for each input row; other columns are ignored.
@@ -215,12 +249,15 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             for page, roles in zip(batch.column("html").to_pylist(), batch.column("roles").to_pylist(), strict=True):
                 found: dict[int, list[str]] = {0: [], 1: [], 2: []}
                 roles = set(roles or ())
-                blocks = list(blocks_of(page))
-                holders = article_holders(blocks)
-                for role, text in blocks:
-                    rank = rank_of(role, holders)
-                    plain = rank == 2 and role.rpartition(">")[2] in _PHRASING
-                    if plain or role not in roles:
+                blocks = ranked(page)
+                # Elements with text that changes from page to page.
+                kept = {path for role in {role for role, _, rank in blocks if rank and role not in roles}
+                        for path in accumulate(role.split(">"), "{}>{}".format)}
+                for role, text, rank in blocks:
+                    around = container_of(role)
+                    content = around is not None and (
+                        rank == 2 or around in kept or around.rpartition(">")[2].partition(".")[0] in ("", "html", "body"))
+                    if content or role not in roles:
                         found[rank].append(text)
                 texts.append("\n\n".join(found[2] or found[1]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())],

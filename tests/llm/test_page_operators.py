@@ -44,6 +44,21 @@ def test_main_text_in_named_wrappers(spark):
     assert got == dict.fromkeys(range(len(bodies)), "Title\n\nStory of the day.")
 
 
+def test_main_text_of_copies_and_repeated_notices(spark):
+    copies = ["<h1>Title</h1><p>Only paragraph.</p>", "<div class='story'><h1>Title</h1><p>Only paragraph.</p></div>",
+              "<article><h1>Title</h1><p class='lead'>Lead.</p><blockquote>Quote.</blockquote><pre>Code.</pre></article>"]
+    texts = ["Title\n\nOnly paragraph."] * 2 + ["Title\n\nLead.\n\nQuote.\n\nCode."]
+    rows = [(f"http://copies{k}.org/{n}", f"<body>{copy}<footer>Visit {n}</footer></body>", texts[k])
+            for k, copy in enumerate(copies) for n in range(3)]
+    # Three pages with a notice on a host of many pages with another layout.
+    rows += [(f"http://big.org/n{n}", f"<body><div class='box'><p>Try our app.</p></div><div class='b'><p>Report {n}.</p></div></body>",
+              f"Report {n}.") for n in range(3)]
+    rows += [(f"http://big.org/{n}", f"<body><article><p>Story {n}.</p></article></body>", f"Story {n}.") for n in range(200)]
+    pages = spark.createDataFrame([(k, url, page, "h", "t", 0) for k, (url, page, _) in enumerate(rows)], PAGES)
+    got = {r.page_id: r.text for r in page_templates.main_text(pages).collect()}
+    assert got == {k: text for k, (_, _, text) in enumerate(rows)}
+
+
 def test_url_rules(spark):
     urls = ["http://example.org/es/1", "https://www.Example.ORG/en/12?x=/es/", "http://example.org/en/2", "http://a.com/de/",
             "http://a.com/fr/x#y", "http://notexample.org/es/", "http://www.cheap-pills.example.net/a", "no scheme", None,
