@@ -45,8 +45,8 @@ def _brute_discovery(texts, dictionary, max_len, min_count, min_cohesion, min_en
 def test_discovery_matches_brute_force(spark):
     rnd = random.Random(3)
     chars = "天地玄黄宇宙洪荒日月盈昃"
-    words = ["星河", "云海", "山川"]
-    # Made-up lines: random Han characters with three planted words, some Latin and punctuation.
+    words = ["星河", "云海", "山川", "春江花月夜景图"]
+    # Made-up lines: random Han characters with four planted words, some Latin and punctuation.
     texts = []
     for _ in range(300):
         parts = [rnd.choice(words) if rnd.random() < 0.4 else rnd.choice(chars) for _ in range(rnd.randint(1, 8))]
@@ -55,12 +55,13 @@ def test_discovery_matches_brute_force(spark):
     dictionary = spark.createDataFrame([("山川",)], "word STRING")
     got = {r["word"]: (r["cnt"], r["cohesion"], r["left_entropy"], r["right_entropy"])
            for r in discover_words(lines, dictionary, min_count=5, min_cohesion=1.0, min_entropy=0.5).collect()}
-    expected = _brute_discovery(texts, {"山川"}, 4, 5, 1.0, 0.5)
+    expected = _brute_discovery(texts, {"山川"}, max(map(len, texts)), 5, 1.0, 0.5)
     assert set(got) == set(expected)
     for g, vals in expected.items():
         assert got[g][0] == vals[0]
         assert got[g][1:] == pytest.approx(vals[1:], rel=1e-9)
     assert "星河" in got and "云海" in got and "山川" not in got
+    assert "春江花月夜景图" in got
 
 
 def test_nearest_neighbours_match_numpy(spark):
