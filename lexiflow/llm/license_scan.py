@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lexiflow.llm.staging import small_side, staged
@@ -21,7 +20,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening words of common licence notices; copies with small changes count too.
+# Parts of common licence texts, each of which names its licence; copies with small changes count too.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
@@ -36,25 +35,118 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
     "This is free and unencumbered software released into the public domain": "unlicense",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    "Software": "mit",
+    "The Software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the "
+    "warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or "
+    "copyright holders be liable for any claim, damages or other liability, whether in an action of contract, tort or "
+    "otherwise, arising from, out of or in connection with the Software or the use or other dealings in the Software": "mit",
+    "The Software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the "
+    "warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors be "
+    "liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out "
+    "of or in connection with the Software or the use or other dealings in the Software": "unlicense",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer": "bsd",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution": "bsd",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission": "bsd",
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, "
+    "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, "
+    "special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or "
+    "services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability, "
+    "whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of "
+    "this software, even if advised of the possibility of such damage": "bsd",
+    "The software is provided \"as is\" and the author disclaims all warranties with regard to this software including all "
+    "implied warranties of merchantability and fitness. In no event shall the author be liable for any special, direct, "
+    "indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an "
+    "action of contract, negligence or other tortious action, arising out of or in connection with the use or performance of "
+    "this software": "isc",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+    "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied": "apache",
 }
 
 _PHRASE_RUN, _NOTICE_RUN = 2, 4
 
 
-def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """Every word run of the templates: hash, template, label, exact, place in the template, runs of the template.
+def phrase_runs(spark: SparkSession, phrases: dict[str, str]) -> DataFrame:
+    """Every run of two words of the phrases: hash, template, label, place in the phrase, runs of the phrase."""
+    hasher, rows = WordHasher(PUNCTUATION_BYTES), []
+    for text, label in phrases.items():
+        runs = windows(*hasher.words(pa.array([text])), _PHRASE_RUN)[0].view(np.int64).tolist()
+        if not 1 <= len(runs) <= 64:
+            raise ValueError(f"a phrase needs 2 to 65 words: {text!r}")
+        rows += [(h, text, label, place, len(runs)) for place, h in enumerate(runs)]
+    return spark.createDataFrame(rows, "hash long, template string, label string, place int, runs int")
+
 
-    Phrases are cut in runs of two words, notices in runs of four. A template
-    must have at least one run and at most 64.
+def _common(words: list[int], bits: dict[int, int], size: int) -> tuple[int, int]:
+    """Most words that a text and a template of ``size`` words share in order, and the words of the text needed for it.
+
+    ``bits`` has the places of each word of the template as a mask of any length.
     """
-    hasher, rows = WordHasher(PUNCTUATION_BYTES), []
-    for texts, size, exact in ((phrases, _PHRASE_RUN, True), (notices, _NOTICE_RUN, False)):
-        for text, label in texts.items():
-            runs = windows(*hasher.words(pa.array([text])), size)[0].view(np.int64).tolist()
-            if not 1 <= len(runs) <= 64:
-                raise ValueError(f"a template needs {size} to {63 + size} words: {text!r}")
-            rows += [(h, text, label, exact, place, len(runs)) for place, h in enumerate(runs)]
-    return spark.createDataFrame(rows, "hash long, template string, label string, exact boolean, place int, runs int")
+    full = open_places = (1 << size) - 1
+    best = end = 0
+    for k, word in enumerate(words):
+        if mask := bits.get(word):
+            both = open_places & mask
+            open_places = ((open_places + both) | (open_places - both)) & full
+            if size - open_places.bit_count() > best:
+                best, end = best + 1, k + 1
+    return best, end
+
+
+class NoticeFinder:
+    """Finds copies of notices, also changed ones, in the hashed words of a text. Notices may have any length."""
+
+    def __init__(self, notices: dict[str, str], slack: int, coverage: float):
+        hasher, runs = WordHasher(PUNCTUATION_BYTES), []
+        self.slack, self.coverage, self.notices = slack, coverage, []
+        for n, (text, label) in enumerate(notices.items()):
+            words, first = hasher.words(pa.array([text]))
+            if len(words) < _NOTICE_RUN:
+                raise ValueError(f"a notice needs {_NOTICE_RUN} words: {text!r}")
+            masks: tuple[dict[int, int], dict[int, int]] = ({}, {})
+            for bits, order in zip(masks, (words, words[::-1]), strict=True):
+                for place, word in enumerate(order.tolist()):
+                    bits[word] = bits.get(word, 0) | 1 << place
+            self.notices.append((text, label, len(words), *masks))
+            runs += [(h, n, place) for place, h in enumerate(windows(words, first, _NOTICE_RUN)[0].tolist())]
+        self.runs: dict[int, list[tuple[int, int]]] = {}
+        for h, n, place in runs:
+            self.runs.setdefault(h, []).append((n, place))
+        self.hashes = np.array(sorted(self.runs), np.uint64)
+
+    def found(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, str, int, int, float]]:
+        """Text, template, label, start, end and score of every notice in the texts of ``WordHasher.words``."""
+        runs, edges = windows(hashes, first, _NOTICE_RUN)
+        hits = np.flatnonzero(np.isin(runs, self.hashes))
+        rows = np.searchsorted(edges, hits, "right") - 1
+        diagonals: dict[int, set[tuple[int, int]]] = {}
+        for row, at, h in zip(rows.tolist(), (hits - edges[rows]).tolist(), runs[hits].tolist(), strict=True):
+            diagonals.setdefault(row, set()).update((n, at - place) for n, place in self.runs[h])
+        for row, votes in diagonals.items():
+            words = hashes[first[row]: first[row + 1]]
+            spans, merged = [], []
+            for n, diagonal in sorted(votes):
+                if merged and merged[-1][0] == n and diagonal - merged[-1][2] <= self.slack:
+                    merged[-1][2] = diagonal
+                else:
+                    merged.append([n, diagonal, diagonal])
+            for n, low, high in merged:
+                _, _, size, bits, back = self.notices[n]
+                low = max(low - self.slack, 0)
+                part = words[low: high + size + self.slack].tolist()
+                best, end = _common(part, bits, size)
+                if best >= self.coverage * size:
+                    spans.append((-best, -best / size, low + end - _common(part[:end][::-1], back, size)[1], low + end, n))
+            # Licences share sentences: of notices in one place, the one with most words in common counts.
+            taken: list[tuple[int, int]] = []
+            for _, score, start, end, n in sorted(spans):
+                if all(end <= a or start >= b for a, b in taken):
+                    taken.append((start, end))
+                    yield row, *self.notices[n][:2], start, end, -score
 
 
 def licence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -63,52 +155,48 @@ def licence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Places of licence phrases and notices: key, id, template, label, exact, start, end, score.
 
     Texts are lower-cased (A-Z) and cut into words of letters, digits and
-    non-ASCII characters. The hashes of all their word runs are joined to the
-    templates' runs. Runs that match along one diagonal (place in the text less
-    place in the template) vote together. A phrase is found where all its runs
-    lie on one diagonal. For notices, diagonals up to ``slack`` words apart are
-    merged, which bridges inserted and missing words, and the span counts when
-    it holds at least ``coverage`` of the template's runs: its ``score``.
+    non-ASCII characters. Their word runs are matched with the templates' runs.
+    Runs that match along one diagonal (place in the text less place in the
+    template) vote together. A phrase is found where all its runs lie on one
+    diagonal. For notices, diagonals up to ``slack`` words apart are merged,
+    which bridges inserted and missing words. The words there are then compared
+    one by one, and the span counts when it holds at least ``coverage`` of the
+    template's words in order: its ``score``.
 
     ``start`` and ``end`` are words counted from 0, ``end`` not included. ``key``
     identifies equal rows, which are scanned as one. Null and empty texts have
     no spans.
     """
-    table = template_runs(docs.sparkSession, PHRASES if phrases is None else phrases,
-                          NOTICES if notices is None else notices)
+    table = phrase_runs(docs.sparkSession, PHRASES if phrases is None else phrases)
+    finder = NoticeFinder(NOTICES if notices is None else notices, slack, coverage)
+
+    def phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(PUNCTUATION_BYTES)
+        for batch in slices(batches, "text"):
+            runs, edges = windows(*hasher.words(batch.column("text")), _PHRASE_RUN)
+            lists = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(runs.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), lists], ["key", "id", "hashes"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def notice_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION_BYTES)
+        types = [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.float64()]
         for batch in slices(batches, "text"):
-            hashes, first = hasher.words(batch.column("text"))
-            lists = []
-            for size in (_PHRASE_RUN, _NOTICE_RUN):
-                runs, edges = windows(hashes, first, size)
-                lists.append(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(runs.view(np.int64))))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), *lists],
-                                             ["key", "id", "short", "long"])
+            spans = list(finder.found(*hasher.words(batch.column("text"))))
+            rows, *columns = [pa.array(c, t) for c, t in zip(zip(*spans, strict=True) if spans else [[]] * 6, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(rows), batch.column("id").take(rows), *columns],
+                                             ["key", "id", "template", "label", "start", "end", "score"])
 
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("id"),
                        F.col(text_col).alias("text"))
-    runs = rows.mapInArrow(run, "key long, id long, short array<long>, long array<long>")
-    votes = [runs.select("key", "id", F.posexplode(column).alias("at", "hash"))
-             .join(F.broadcast(table.where(F.col("exact") == exact)), "hash")
-             for column, exact in (("short", True), ("long", False))]
-    diagonals = (votes[0].unionByName(votes[1])
-                 .groupBy("key", "id", "template", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal"))
-                 .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"),
-                      F.min("at").alias("start"), F.max("at").alias("end")))
-    whole = diagonals.where("exact and bit_count(found) = runs").select(
-        "key", "id", "template", "label", "exact", "start", (F.col("end") + _PHRASE_RUN).alias("end"),
-        F.lit(1.0).alias("score"))
-    along = W.partitionBy("key", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > slack, F.lit(True))
-    merged = (diagonals.where("not exact").withColumn("apart", apart.cast("int"))
-              .withColumn("span", F.sum("apart").over(along))
-              .groupBy("key", "id", "template", "label", "exact", "runs", "span")
-              .agg((F.bit_count(F.bit_or("found")) / F.first("runs")).alias("score"), F.min("start").alias("start"),
-                   (F.max("end") + _NOTICE_RUN).alias("end")).where(F.col("score") >= coverage))
-    return whole.unionByName(merged.select(whole.columns))
+    whole = (rows.mapInArrow(phrase_hashes, "key long, id long, hashes array<long>")
+             .select("key", "id", F.posexplode("hashes").alias("at", "hash")).join(F.broadcast(table), "hash")
+             .groupBy("key", "id", "template", "label", "runs", (F.col("at") - F.col("place")).alias("diagonal"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"), F.min("at").alias("start"), F.max("at").alias("end"))
+             .where("bit_count(found) = runs")
+             .select("key", "id", "template", "label", F.lit(True).alias("exact"), "start",
+                     (F.col("end") + _PHRASE_RUN).alias("end"), F.lit(1.0).alias("score")))
+    changed = rows.mapInArrow(notice_spans, "key long, id long, template string, label string, start int, end int, score double")
+    return whole.unionByName(changed.withColumn("exact", F.lit(False)).distinct())
 
 
 def row_key(id_col: str, text_col: str) -> Column:

@@ -180,3 +180,16 @@ def test_licences(docs, texts, empty):
     assert (got[52].labels, got[52].base_labels) == ("mit", "")
     assert 0.6 <= got[52].score < 1
     assert license_scan.licences(empty).collect() == []
+
+
+def test_parts_and_edited_notices(spark):
+    # Made-up documents around parts of well-known licence texts.
+    notices = {label: [text for text, of in license_scan.NOTICES.items() if of == label] for label in ("mit", "bsd", "unlicense")}
+    cases = [(text, label) for label, texts in notices.items() for text in texts]
+    cases += [("This is free and unencumbered stuff released into the public domain", "unlicense"),
+              ("Redistribution and use in source and binary forms, with or without changes, are permitted provided that "
+               "the listed conditions are met", "bsd"),
+              ("The software is free of charge and provided to any person in the hope that it is of use", "")]
+    rows = [(k, f"Some words before it. {text.upper()}. And some after.") for k, (text, _) in enumerate(cases)]
+    got = {r.doc_id: r.labels for r in license_scan.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: label for k, (_, label) in enumerate(cases)}
