@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import (bpe, embedding_dedup, interpolated_lm, license_scan, minhash_dedup, mixing, page_templates,
-                          quality_lists, url_filter, warc_bundles)
+from lexiflow.llm import (bpe, embedding_dedup, exact_dedup, interpolated_lm, license_scan, minhash_dedup, mixing,
+                          page_templates, quality_lists, url_filter, warc_bundles)
 from lexiflow.session import work_dir
 
 
@@ -77,3 +77,8 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under a bigram model learned from four fifths of them."""
     return interpolated_lm.scored(_table(spark, tables_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equal documents, the largest id of each kept: doc_id, keep_id, group_size, kept, text_sha256."""
+    return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"), keep_largest=True)
