@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiflow.llm.words import gathered, slices
+from lexiflow.llm.words import gathered, text_slices
 
 _NONE = np.int32(1 << 30)
 # Longest word, in bytes, that is encoded in the batched rank arrays; longer ones use a heap.
 _SHORT = 48
 # Distinct chunks a task remembers before it starts afresh.
-_REMEMBERED = 600_000
+_REMEMBERED = 200_000
 # White space as Unicode defines it; four control characters that str.split() also takes for space are not.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = regex.compile(f"[^{_SPACE}]+")
@@ -206,8 +206,10 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids))
 
 
-def _packed(docs: DataFrame, column: str, name: str) -> DataFrame:
-    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(column).alias(name))
+def _beside(docs: DataFrame, column: str, name: str, function: Callable) -> DataFrame:
+    """Each row as a struct ``doc`` beside ``function`` of one column, which alone is sent to Python."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+                       function.asNondeterministic()(F.col(column)).alias(name))
 
 
 def encoded(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -220,15 +222,13 @@ def encoded(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Dat
     """
     model = docs.sparkSession.sparkContext.broadcast(BpeModel(tokenizer_path))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model.value)
-        for batch in slices(batches, "text", 4 << 20):
-            ids = encoder.encode(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), ids], ["doc", "ids"])
+        for texts in text_slices(arrays):
+            yield encoder.encode(texts.to_pylist())
 
-    rows = _packed(docs, text_col, "text")
-    return rows.mapInArrow(run, T.StructType([rows.schema["doc"],
-                                              T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return _beside(docs, text_col, "ids", encode)
 
 
 def decoded(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
@@ -240,15 +240,14 @@ def decoded(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataF
     """
     tokens = rows.sparkSession.sparkContext.broadcast(BpeModel(tokenizer_path).tokens)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(T.StringType())
+    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         name = tokens.value.__getitem__
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                ids = part.column("ids").fill_null([])
+        for lists in arrays:
+            for at in range(0, max(len(lists), 1), 512):
+                ids = lists.slice(at, 512).fill_null([])
                 flat, edges = ids.flatten().to_pylist(), np.concatenate([[0], np.cumsum(ids.value_lengths())])
                 texts = [" ".join(map(name, flat[a:b])) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(texts, pa.string())], ["doc", "decoded"])
+                yield pa.array(texts, pa.string())
 
-    packed = _packed(rows, ids_col, "ids")
-    return packed.mapInArrow(run, T.StructType([packed.schema["doc"], T.StructField("decoded", T.StringType())]))
+    return _beside(rows, ids_col, "decoded", decode)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiflow.llm.words import WordHasher, mix, slices, text_bytes, window_places, windows
+from lexiflow.llm.words import WordHasher, mix, text_bytes, text_slices, window_places, windows
 
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_capitals"]
 
@@ -88,16 +88,16 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     counts as empty; all its statistics are 0.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATS]))
+    def statistics(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, lines = WordHasher(fold_case=False), WordHasher(b"\n", fold_case=False)
-        for batch in slices(batches, "text"):
-            stats = text_statistics(batch.column("text"), words, lines)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), *(pa.array(stats[name].astype(np.int64)) for name in STATS)], ["doc", *STATS])
+        for texts in text_slices(arrays):
+            stats = text_statistics(texts, words, lines)
+            yield pa.StructArray.from_arrays([pa.array(stats[name].astype(np.int64)) for name in STATS], STATS)
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(text_col).alias("text"))
-    fields = [rows.schema["doc"], *(T.StructField(name, T.LongType()) for name in STATS)]
-    return rows.mapInArrow(run, T.StructType(fields))
+    # Only the text goes to Python. Marked nondeterministic so that filters on the statistics don't run it again.
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+                       statistics.asNondeterministic()(F.col(text_col).cast("string")).alias("stats")).select("doc", "stats.*")
 
 
 def _covers(rule: Rule, rows: dict[str, np.ndarray]) -> np.ndarray:
@@ -147,18 +147,18 @@ def _prune(rule: Rule, rows: dict[str, np.ndarray], bad: np.ndarray) -> tuple[Ru
     return best
 
 
-def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, *, precision: float = 0.95, max_rules: int = 12,
-                cuts: int = 48, seed: int = 7) -> list[Rule]:
+def learn_rules(rows: dict[str, np.ndarray], bad: np.ndarray, *, precision: float = 0.95, cuts: int = 48,
+                seed: int = 7) -> list[Rule]:
     """Ordered conjunctions that mark bad rows, by sequential covering.
 
     Each round grows a rule on two thirds of the rows that no rule covers yet,
     prunes it on the rest, keeps it if its precision there reaches
-    ``precision`` and removes what it covers. Without bad or good rows there are
-    no rules.
+    ``precision`` and removes what it covers; it ends when no such rule is found.
+    Without bad or good rows there are no rules.
     """
     rules: list[Rule] = []
     rng = np.random.default_rng(seed)
-    while len(rules) < max_rules and bad.sum() >= 3 and (~bad).any():
+    while bad.sum() >= 3 and (~bad).any():
         grow = rng.random(len(bad)) < 2 / 3
         rule = _grow({k: v[grow] for k, v in rows.items()}, bad[grow], cuts) if bad[grow].any() else ()
         rule, found, hits = _prune(rule, {k: v[~grow] for k, v in rows.items()}, bad[~grow])

@@ -108,15 +108,29 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[edges[0]: edges[-1]], edges - edges[0]
 
 
+def _cuts(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    _, edges = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(edges, edges[at] + size, "right")) - 1)
+        yield at, to - at
+        at = to
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = _SLICE) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each hold about ``size`` bytes (one text at least)."""
     for batch in batches:
-        _, edges = text_bytes(batch.column(column))
-        at = 0
-        while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(edges, edges[at] + size, "right")) - 1)
-            yield batch.slice(at, to - at)
-            at = to
+        for at, length in _cuts(batch.column(column), size):
+            yield batch.slice(at, length)
+
+
+def text_slices(arrays: Iterator[pa.Array], size: int = 2 << 20) -> Iterator[pa.Array]:
+    """Cut arrays of texts so that each holds about ``size`` bytes (one text at least); empty arrays stay."""
+    for texts in arrays:
+        if not len(texts):
+            yield texts
+        for at, length in _cuts(texts, size):
+            yield texts.slice(at, length)
 
 
 def window_places(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
