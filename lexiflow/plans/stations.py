@@ -15,6 +15,7 @@ from ..functions.layouts import RECORD, render
 from ..functions.normalize import nfkc
 from ..functions.timeparts import seconds_between, utc_day, utc_hour
 from ..operators import ranking, terms
+from ..operators.recommend import recommended_items
 from ..operators.similarity import block_cosine
 from ..sources import records as rec
 from ..session import work_dir
@@ -314,6 +315,14 @@ def station_similarity(spark: SparkSession, base: str) -> DataFrame:
     return pairs.select(F.col("key_a").alias("station_a"), F.col("key_b").alias("station_b"), "cosine")
 
 
+def station_recommendations(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """The ``n`` messages that each station has not had and that weigh most at similar stations:
+    station_id, rank, msg, score."""
+    weights = (unique_records(spark, base).where("msg <> ''").groupBy("station_id", "msg")
+               .agg(F.sum("weight").alias("weight")))
+    return recommended_items(weights, "station_id", "msg", "weight", n)
+
+
 def station_daily_cloud(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Per station and UTC day of logging, the ``n`` heaviest cloud terms weighted by record weight:
     station_id, day, rank, word, score."""
