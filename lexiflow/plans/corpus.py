@@ -19,6 +19,7 @@ from ..functions.tokens import java_split
 from ..operators import ranking, terms
 from ..operators.sidedata import broadcast_if_small
 from ..operators.graph import textrank
+from ..operators.lattice import best_path_rows
 from ..operators.similarity import block_cosine
 from ..operators.stoplist import StopList
 from ..session import checkpointed
@@ -56,6 +57,11 @@ def segment_with_lexicon(spark: SparkSession, base: str) -> DataFrame:
     return terms.segment_rows(inputs.corpus(spark, base), inputs.lexicon(spark, base))
 
 
+def segment_best_path(spark: SparkSession, base: str) -> DataFrame:
+    """Terms of every line, Han runs cut by the most likely path through the dictionary: line_id, pos, word, tag."""
+    return best_path_rows(inputs.corpus(spark, base), table(spark, base, "lexicon_entries"))
+
+
 def split_words(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every line split on single ASCII spaces: line_id, pos, word."""
     lines = inputs.corpus(spark, base)
