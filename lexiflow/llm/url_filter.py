@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiflow.llm.folding import ascii_lower
 from lexiflow.llm.staging import small_side, staged
 
 # Places rules: a host with all its subdomains, the beginning of the path, and the verdict.
@@ -28,14 +29,9 @@ PATTERN_RULES = [
 _WORD = "[a-z0-9]+"
 
 
-def _lowered(text: Column) -> Column:
-    """The text with A-Z lower-cased and all else as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def host_of(url: Column) -> Column:
     """The host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
-    return F.coalesce(_lowered(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
+    return F.coalesce(ascii_lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
 
 
 def path_of(url: Column) -> Column:
@@ -47,7 +43,7 @@ def rule_table(spark: SparkSession, places: list[tuple[str, str, str]] | None =
                patterns: list[str] | None = None) -> DataFrame:
     """Rules as rows: rule, verdict, weight, regex and the literal tokens that every match holds.
 
-    Both kinds match against ``host`` + a space + ``path``. Longer places weigh
+    Both kinds match against the host followed by the path, which begins with the first slash. Longer places weigh
     more; patterns weigh nothing, so any matching place overrules them. Tokens
     are whole words of a rule; the last word of a path that doesn't end in a
     separator may go on in the URL and isn't one.
@@ -56,7 +52,7 @@ def rule_table(spark: SparkSession, places: list[tuple[str, str, str]] | None =
     for host, path, verdict in PLACE_RULES if places is None else places:
         host = host.lower()
         tokens = re.findall(_WORD, host) + re.findall(_WORD + "(?![a-z0-9])(?=.)", path.lower(), re.S)
-        rows.append((host + path, verdict, len(host + path), rf"^(?:[^ ]*\.)?{_quoted(host)} {_quoted(path)}", tokens))
+        rows.append((host + path, verdict, len(host + path), rf"^(?:[^/]*\.)?{_quoted(host + path)}", tokens))
     for pattern in PATTERN_RULES if patterns is None else patterns:
         pieces = {"*": "(?s:.*)", "^": "(?:[^a-z0-9]+|^|$)"}
         body = "(?i)" + "".join(pieces.get(x) or _quoted(x) for x in re.split(r"([*^])", pattern.lower()))
@@ -89,7 +85,7 @@ def judged_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         raise ValueError(f"no literal word to file the rule under: {unfiled}")
     urls = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    words = F.array_distinct(F.regexp_extract_all(_lowered(F.concat_ws(" ", "host", "path")), F.lit(_WORD), 0))
+    words = F.array_distinct(F.regexp_extract_all(ascii_lower(F.concat("host", "path")), F.lit(_WORD), 0))
     named = rules.select(F.monotonically_increasing_id().alias("no"), "*", F.explode("tokens").alias("token"))
     vocabulary = small_side(rules.select(F.explode("tokens").alias("token")).distinct())
     seen = (urls.select(F.explode(words).alias("token")).join(vocabulary, "token")
@@ -100,7 +96,7 @@ def judged_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                                            F.col("rarest.token").alias("token")), "rules"))
     # The empty word keeps URLs without words.
     keys = urls.withColumn("token", F.explode(F.concat(words, F.array(F.lit("")))))
-    matched = F.rlike(F.concat_ws(" ", "host", "path"), F.col("regex"))
+    matched = F.rlike(F.concat("host", "path"), F.col("regex"))
     hit = F.when(matched, F.struct("weight", (F.col("verdict") == "allow").alias("allow"), "rule"))
     best = (keys.join(index, "token", "left").groupBy("row", "id", "host", "path").agg(F.max(hit).alias("hit")))
     return best.select(F.col("id").alias(id_col), "host", "path", F.col("hit.rule").alias("rule"),

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import random
+import re
 
 import numpy as np
 import pytest
@@ -59,6 +61,21 @@ def test_main_text_of_copies_and_repeated_notices(spark):
     assert got == {k: text for k, (_, _, text) in enumerate(rows)}
 
 
+def test_url_places_against_plain_rules(spark):
+    """Random made-up URLs, hosts with spaces and line breaks among them."""
+    rng = random.Random(9)
+    pieces = ["a b.", "www.", "xexample.org", "example.org", "EXAMPLE.org", "org", "com", "\n.", ".", "/es/", "/en/1", "/de/", "/fr/", "/", "?", "#", "x"]
+    urls = ["http://" + "".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(1500)]
+    pages = spark.createDataFrame([(k, u, None, "h", "t", 0) for k, u in enumerate(urls)], PAGES)
+    for r in url_filter.judged_urls(pages).collect():
+        host, path = re.match(r"http://([^/?#]*)([^?#]*)", urls[r.page_id], re.S).groups()
+        host = host.lower()
+        fits = [(len(h + p), h + p, v) for h, p, v in url_filter.PLACE_RULES
+                if ("." + host).endswith("." + h) and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, "allow"))
+        assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict)
+
+
 def test_url_rules(spark):
     urls = ["http://example.org/es/1", "https://www.Example.ORG/en/12?x=/es/", "http://example.org/en/2", "http://a.com/de/",
             "http://a.com/fr/x#y", "http://notexample.org/es/", "http://www.cheap-pills.example.net/a", "no scheme", None,
