@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.layouts import RECORD, render
-from ..functions.normalize import nfkc
+from ..functions.normalize import title_of
 from ..functions.timeparts import seconds_between, utc_day, utc_hour
 from ..operators import ranking, terms
 from ..operators.recommend import recommended_items
@@ -294,8 +294,7 @@ def message_corpus_matches(spark: SparkSession, base: str) -> DataFrame:
     carry the same one.
     """
     def titled(rows: DataFrame, column: str) -> DataFrame:
-        title = F.regexp_replace(F.lower(nfkc(F.col(column))), r"[^\p{L}\p{N}]+", "")
-        return rows.withColumn("title", title).where("title <> ''")
+        return rows.withColumn("title", title_of(F.col(column))).where("title <> ''")
 
     messages = unique_records(spark, base).groupBy("msg").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
     texts = inputs.corpus(spark, base).groupBy("text").agg(F.count(F.lit(1)).alias("n"))
