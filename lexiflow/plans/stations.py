@@ -15,10 +15,11 @@ from ..functions.layouts import RECORD, render
 from ..functions.normalize import title_of
 from ..functions.timeparts import seconds_between, utc_day, utc_hour
 from ..operators import ranking, terms
+from ..operators.near_texts import near_texts
 from ..operators.recommend import recommended_items
 from ..operators.similarity import block_cosine
 from ..sources import records as rec
-from ..session import work_dir
+from ..session import checkpointed, work_dir
 from . import inputs
 
 RECORDS_VIEW = "station_records"
@@ -286,6 +287,17 @@ def station_term_cloud(spark: SparkSession, base: str, k: int = 100) -> DataFram
     return ranking.top_k(scored, k, [F.col("score").desc(), F.col("word").asc()])
 
 
+def _titles(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Titles of the records (title, records, total_weight) and of the corpus lines (title, lines)."""
+    def titled(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn("title", title_of(F.col(column))).where("title <> ''")
+
+    messages = unique_records(spark, base).groupBy("msg").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
+    texts = inputs.corpus(spark, base).groupBy("text").agg(F.count(F.lit(1)).alias("n"))
+    return (titled(messages, "msg").groupBy("title").agg(F.sum("n").alias("records"), F.sum("w").alias("total_weight")),
+            titled(texts, "text").groupBy("title").agg(F.sum("n").alias("lines")))
+
+
 def message_corpus_matches(spark: SparkSession, base: str) -> DataFrame:
     """Demand at the stations against the corpus: title, records, total_weight, lines.
 
@@ -293,17 +305,25 @@ def message_corpus_matches(spark: SparkSession, base: str) -> DataFrame:
     numbers only. Every title of a record returns, with the corpus lines that
     carry the same one.
     """
-    def titled(rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn("title", title_of(F.col(column))).where("title <> ''")
-
-    messages = unique_records(spark, base).groupBy("msg").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
-    texts = inputs.corpus(spark, base).groupBy("text").agg(F.count(F.lit(1)).alias("n"))
-    demand = titled(messages, "msg").groupBy("title").agg(F.sum("n").alias("records"), F.sum("w").alias("total_weight"))
-    supply = titled(texts, "text").groupBy("title").agg(F.sum("n").alias("lines"))
+    demand, supply = _titles(spark, base)
     return demand.join(supply, "title", "left").select("title", "records", "total_weight",
                                                         F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
+def message_near_titles(spark: SparkSession, base: str, percent: int = 70) -> DataFrame:
+    """Corpus titles written almost like station titles that the corpus lacks:
+    title, corpus_title, cosine, records, lines.
+
+    Titles are compared by their pairs of adjacent characters.
+    """
+    demand, supply = (checkpointed(titles) for titles in _titles(spark, base))
+    missing = demand.join(supply, "title", "left_anti")
+    near = near_texts(missing.select(F.col("title").alias("text")), supply.select(F.col("title").alias("text")), percent)
+    return (near.select(F.col("a").alias("title"), F.col("b").alias("corpus_title"), "cosine").join(missing, "title")
+            .join(supply.withColumnRenamed("title", "corpus_title"), "corpus_title")
+            .select("title", "corpus_title", "cosine", "records", "lines"))
+
+
 def station_similarity(spark: SparkSession, base: str) -> DataFrame:
     """Cosine between stations by the cloud terms of their messages: station_a, station_b, cosine."""
     recs = unique_records(spark, base)
