@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators.lexicon import Lexicon
 from lexiflow.operators.stoplist import StopList
+from lexiflow.plans import inputs, stations
 from lexiflow.session import checkpoint_root
 from lexiflow.streaming import jobs
 from lexiflow.streaming.common import run_available
@@ -119,3 +120,21 @@ def test_message_frequency_exact_for_shuffled_arrivals(spark):
     got = sorted((r["day"].isoformat(), r["msg"], r["records"], r["total_weight"])
                  for r in jobs.finish_message_frequency(spark, out).collect())
     assert got == [("2026-10-01", "a", 1, 2), ("2026-10-02", "b", 1, 3), ("2026-10-06", "a", 1, 1)]
+
+
+def test_station_ingest_equals_batch_in_any_order(spark, odd):
+    """Deliveries are dealt to batches by chance, so that copies of a line are far apart."""
+    log = inputs.station_log(spark, odd)
+    out, source, checkpoint = (_folder(spark, name) for name in ("ingest-odd", "drops", "ck"))
+    for drop in range(3):
+        log.where(F.pmod(F.xxhash64("rec_id", F.rand(3)), F.lit(3)) == drop).coalesce(1).write.parquet(f"{source}/drop{drop}")
+    copies = spark.read.parquet(f"{source}/drop0").limit(300)
+    copies.coalesce(1).write.parquet(f"{source}/drop3")
+    for _ in range(2):
+        run_available(jobs.start_station_ingest(spark, f"{source}/*", out, checkpoint))
+    got = jobs.read_ingested(spark, out).select(*jobs.RECORD_COLUMNS)
+    assert sorted(map(str, got.collect())) == sorted(map(str, stations.unique_records(spark, odd).collect()))
+    bad = jobs.read_ingested(spark, out, "quarantine")
+    ids = {r["rec_id"] for r in log.select("rec_id").collect()}
+    assert {r["rec_id"] for r in got.select("rec_id").collect()} | {r["rec_id"] for r in bad.collect()} == ids
+    assert bad.count() == bad.select("rec_id").distinct().count()
