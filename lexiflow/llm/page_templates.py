@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from lexiflow.llm.staging import small_side, staged
 from lexiflow.llm.url_filter import host_of
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<""", re.S)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>"']*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*+>""")
+_OPENS = re.compile("</?[a-zA-Z]")
+_INSIDE = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+""")
+_OPENINGS = re.compile(r""""[^"]*"|'[^']*'|<""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _DIGITS = re.compile(r"\d+")
 
@@ -34,6 +36,8 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 # Elements that end an open element of the same group when they begin.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}}
+# Deepest nesting that is told apart; what lies deeper counts as being at this depth.
+_DEPTH = 512
 _PHRASING = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Elements that hold content themselves, unlike the containers around them.
 CONTENT = _PHRASING | frozenset("blockquote caption dd dl dt figcaption figure hgroup legend li ol pre summary table tbody td "
@@ -53,6 +57,34 @@ PLACE_WORDS = frozenset(
     "section site top wrap wrapper".split())
 
 
+def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """Texts and tags of a page in order: closing slash, lower-case name, attributes, text.
+
+    A ``<`` that begins no tag is text. Broken markup takes linear time too: a tag that
+    has no end is followed once, and no other opening on its way is tried.
+    """
+    at, last, hopeless = 0, page.rfind(">"), set()
+    while at < len(page):
+        if page[at] != "<":
+            to = page.find("<", at)
+            to = len(page) if to < 0 else to
+            yield "", "", "", page[at:to]
+            at = to
+        elif page.startswith("<!--", at):
+            to = page.find("-->", at + 4)
+            at = len(page) if to < 0 else to + 3
+        elif at < last and (at not in hopeless or page[at + 1] in "!?") and (tag := _TAG.match(page, at)):
+            if tag[2]:
+                yield tag[1], tag[2].lower(), tag[3], ""
+            at = tag.end()
+        else:
+            if at < last and at not in hopeless and _OPENS.match(page, at):
+                path = _INSIDE.match(page, at + 1)
+                hopeless.update(m.start() for m in _OPENINGS.finditer(page, *path.span()) if m[0] == "<")
+            yield "", "", "", "<"
+            at += 1
+
+
 def blocks_of(page: str | None) -> Iterator[tuple[str, str]]:
     """The blocks of text of a page in order, each with its role: the path of block elements around it.
 
@@ -61,6 +93,8 @@ def blocks_of(page: str | None) -> Iterator[tuple[str, str]]:
     Character references are decoded and white space is one space.
     """
     stack: list[tuple[str, str]] = []
+    opened: Counter[str] = Counter()
+    roles: dict[str, str] = {}
     texts: list[str] = []
     raw = None
 
@@ -68,30 +102,38 @@ def blocks_of(page: str | None) -> Iterator[tuple[str, str]]:
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
         if text:
-            yield ">".join(name for _, name in stack), text
+            yield stack[-1][1] if stack else "", text
+
+    def close() -> str:
+        tag = stack.pop()[0]
+        opened[tag] -= 1
+        return tag
 
-    for token in _MARKUP.finditer(page or ""):
-        tag = (token[2] or "").lower()
+    for closing, tag, attributes, text in _tokens(page or ""):
         if raw:
-            if not (token[1] and tag == raw):
+            if not (closing and tag == raw):
                 continue
             raw = None
         if not tag:
-            if token[0][0] != "<" or token[0] == "<":
-                texts.append(token[0])
+            texts.append(text)
         elif tag == "br":
             texts.append(" ")
         elif tag in BLOCKS:
             yield from ended()
-            if token[1]:
-                if any(tag == t for t, _ in stack):
-                    while stack.pop()[0] != tag:
+            if closing:
+                if opened[tag]:
+                    while close() != tag:
                         pass
             elif tag not in _VOID:
                 if stack and (stack[-1][0] in _ENDS.get(tag, ()) or stack[-1][0] in _PHRASING):
-                    stack.pop()
-                names = "".join("." + "".join(n) for n in _NAMES.findall(token[3])) if token[3] else ""
-                stack.append((tag, tag + _DIGITS.sub("#", names).lower().replace(">", "")))
+                    close()
+                names = "".join("." + "".join(n) for n in _NAMES.findall(attributes)) if attributes else ""
+                name = tag + _DIGITS.sub("#", names).lower().replace(">", "")
+                above = stack[min(len(stack), _DEPTH) - 1][1] + ">" if stack else ""
+                role = above + name
+                # Equal roles are one string.
+                stack.append((tag, roles.setdefault(role, role)))
+                opened[tag] += 1
                 if tag in _RAW:
                     raw = tag
     yield from ended()

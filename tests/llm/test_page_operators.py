@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -138,3 +139,18 @@ def test_components(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 100), (None, 3), (70, 60), (60, 70), (65, 70)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert sorted((r.node, r.component) for r in got) == [(k, 0) for k in range(41)] + [(60, 60), (65, 60), (70, 60)]
+
+
+@pytest.mark.parametrize("page, blocks", [
+    ("<a " * 330_000, 1), ("<a " * 330_000 + '">', 1), ("<a \"'" * 200_000 + ">", 1), ("<!" * 500_000, 1), ("< " * 500_000 + ">", 1),
+    ("<div>x" * 170_000, 170_000), ("<div>" * 90_000 + "</ul>" * 90_000 + "x", 1)])
+def test_broken_pages_take_linear_time(page, blocks):
+    """Made-up megabytes of broken markup, any of which would take minutes or more if each tag were followed to the end."""
+    start = time.process_time()
+    assert len(page_templates.ranked(page)) == blocks
+    assert time.process_time() - start < 30
+
+
+def test_markup_that_begins_no_tag_is_text():
+    page = "<p>1 < 2 <a title='x>y'>and</a> <b \"never ends</p><!-- > --> <3</p><!doctype x><br>end<"
+    assert [text for _, text in page_templates.blocks_of(page)] == ["1 < 2 and <b \"never ends", "<3", "end<"]
