@@ -165,12 +165,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     return staged(joined.mapInArrow(run, INDEX), "archive-index")
 
 
-def read_archives(index: DataFrame, folder: str, *, payloads: bool = True) -> DataFrame:
+def read_archives(index: DataFrame, folder: str, *, payloads: bool = True, task_bytes: int = 32 << 20) -> DataFrame:
     """Read the records that ``index`` names back from their frames.
 
     Returns id, url, record_type, refers_to, payload_bytes, payload_digest and
     payload (null for revisits, or for all if ``payloads`` is off). A frame is
-    read once for all its records. A response whose payload doesn't have its
+    read once for all its records, and each task reads frames of about
+    ``task_bytes`` uncompressed bytes. A response whose payload doesn't have its
     digest raises.
     """
 
@@ -197,7 +198,10 @@ def read_archives(index: DataFrame, folder: str, *, payloads: bool = True) -> Da
 
     # A frame holds a bounded number of bytes, so its records may meet in one row.
     frames = index.groupBy("file", "frame").agg(F.array_sort(F.collect_list("offset")).alias("offsets"))
-    return frames.sortWithinPartitions("file", "frame").mapInArrow(run, RECORDS)
+    # The index is far smaller than the archives: split the work by their bytes, in runs of neighbouring frames.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (frames.repartitionByRange(size // task_bytes + 1, "file", "frame").sortWithinPartitions("file", "frame")
+            .mapInArrow(run, RECORDS))
 
 
 def _checked(content: bytes, offset: int, payloads: bool) -> tuple:

@@ -109,6 +109,9 @@ def test_archives(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
         assert (r.record_type, r.refers_to) == (("response", None) if first == page_id else ("revisit", first))
         assert r.payload == (data if first == page_id else None)
+    parts = warc_bundles.read_archives(index, folder, task_bytes=1 << 18)
+    assert parts.rdd.getNumPartitions() > 1
+    assert sorted(r.id for r in parts.collect()) == sorted(got)
     nothing = warc_bundles.write_archives(pages.limit(0), folder)
     assert warc_bundles.read_archives(nothing, folder).collect() == []
 
