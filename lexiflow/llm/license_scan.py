@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.llm.staging import small_side, staged
@@ -32,6 +32,19 @@ NOTICES = {
     "compliance with the License": "apache",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
     "Public License as published by the Free Software Foundation": "gpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation": "agpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "GNU General Public License Version 3, 29 June 2007": "gpl",
+    "GNU Affero General Public License Version 3, 19 November 2007": "agpl",
+    "GNU Lesser General Public License Version 3, 29 June 2007": "lgpl",
+    "Boost Software License - Version 1.0 - August 17th, 2003": "boost",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+    "and transmit the Software": "boost",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
     "This is free and unencumbered software released into the public domain": "unlicense",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
@@ -70,15 +83,19 @@ NOTICES = {
 _PHRASE_RUN, _NOTICE_RUN = 2, 4
 
 
-def phrase_runs(spark: SparkSession, phrases: dict[str, str]) -> DataFrame:
-    """Every run of two words of the phrases: hash, template, label, place in the phrase, runs of the phrase."""
+def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+    """Every run of words of the templates: hash, template, label, exact, place in the template, runs of the template.
+
+    Phrases have runs of two words and notices of four.
+    """
     hasher, rows = WordHasher(PUNCTUATION_BYTES), []
-    for text, label in phrases.items():
-        runs = windows(*hasher.words(pa.array([text])), _PHRASE_RUN)[0].view(np.int64).tolist()
-        if not 1 <= len(runs) <= 64:
-            raise ValueError(f"a phrase needs 2 to 65 words: {text!r}")
-        rows += [(h, text, label, place, len(runs)) for place, h in enumerate(runs)]
-    return spark.createDataFrame(rows, "hash long, template string, label string, place int, runs int")
+    for templates, size, most in (phrases, _PHRASE_RUN, 64), (notices, _NOTICE_RUN, None):
+        for text, label in templates.items():
+            runs = windows(*hasher.words(pa.array([text])), size)[0].view(np.int64).tolist()
+            if not runs or most and len(runs) > most:
+                raise ValueError(f"a phrase needs 2 to 65 words, a notice 4 or more: {text!r}")
+            rows += [(h, text, label, most is not None, place, len(runs)) for place, h in enumerate(runs)]
+    return spark.createDataFrame(rows, "hash long, template string, label string, exact boolean, place int, runs int")
 
 
 def _common(words: list[int], bits: dict[int, int], size: int) -> tuple[int, int]:
@@ -97,56 +114,37 @@ def _common(words: list[int], bits: dict[int, int], size: int) -> tuple[int, int
     return best, end
 
 
-class NoticeFinder:
-    """Finds copies of notices, also changed ones, in the hashed words of a text. Notices may have any length."""
+class SpanVerifier:
+    """Compares the words of a text with notices where their runs have matched."""
 
     def __init__(self, notices: dict[str, str], slack: int, coverage: float):
-        hasher, runs = WordHasher(PUNCTUATION_BYTES), []
-        self.slack, self.coverage, self.notices = slack, coverage, []
-        for n, (text, label) in enumerate(notices.items()):
-            words, first = hasher.words(pa.array([text]))
-            if len(words) < _NOTICE_RUN:
-                raise ValueError(f"a notice needs {_NOTICE_RUN} words: {text!r}")
+        hasher = WordHasher(PUNCTUATION_BYTES)
+        self.slack, self.coverage, self.notices = slack, coverage, {}
+        for text in notices:
+            words = hasher.words(pa.array([text]))[0].tolist()
             masks: tuple[dict[int, int], dict[int, int]] = ({}, {})
             for bits, order in zip(masks, (words, words[::-1]), strict=True):
-                for place, word in enumerate(order.tolist()):
+                for place, word in enumerate(order):
                     bits[word] = bits.get(word, 0) | 1 << place
-            self.notices.append((text, label, len(words), *masks))
-            runs += [(h, n, place) for place, h in enumerate(windows(words, first, _NOTICE_RUN)[0].tolist())]
-        self.runs: dict[int, list[tuple[int, int]]] = {}
-        for h, n, place in runs:
-            self.runs.setdefault(h, []).append((n, place))
-        self.hashes = np.array(sorted(self.runs), np.uint64)
-
-    def found(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, str, int, int, float]]:
-        """Text, template, label, start, end and score of every notice in the texts of ``WordHasher.words``."""
-        runs, edges = windows(hashes, first, _NOTICE_RUN)
-        hits = np.flatnonzero(np.isin(runs, self.hashes))
-        rows = np.searchsorted(edges, hits, "right") - 1
-        diagonals: dict[int, set[tuple[int, int]]] = {}
-        for row, at, h in zip(rows.tolist(), (hits - edges[rows]).tolist(), runs[hits].tolist(), strict=True):
-            diagonals.setdefault(row, set()).update((n, at - place) for n, place in self.runs[h])
-        for row, votes in diagonals.items():
-            words = hashes[first[row]: first[row + 1]]
-            spans, merged = [], []
-            for n, diagonal in sorted(votes):
-                if merged and merged[-1][0] == n and diagonal - merged[-1][2] <= self.slack:
-                    merged[-1][2] = diagonal
-                else:
-                    merged.append([n, diagonal, diagonal])
-            for n, low, high in merged:
-                _, _, size, bits, back = self.notices[n]
-                low = max(low - self.slack, 0)
-                part = words[low: high + size + self.slack].tolist()
-                best, end = _common(part, bits, size)
-                if best >= self.coverage * size:
-                    spans.append((-best, -best / size, low + end - _common(part[:end][::-1], back, size)[1], low + end, n))
-            # Licences share sentences: of notices in one place, the one with most words in common counts.
-            taken: list[tuple[int, int]] = []
-            for _, score, start, end, n in sorted(spans):
-                if all(end <= a or start >= b for a, b in taken):
-                    taken.append((start, end))
-                    yield row, *self.notices[n][:2], start, end, -score
+            self.notices[text] = (len(words), *masks)
+
+    def verified(self, words: np.ndarray, places: list[dict]) -> Iterator[tuple[str, int, int, float]]:
+        """Template, start, end and score of the notices that stand at ``places``: template, low and high diagonal."""
+        spans = []
+        for place in places:
+            size, bits, back = self.notices[place["template"]]
+            low = max(place["low"] - self.slack, 0)
+            part = words[low: place["high"] + size + self.slack].tolist()
+            best, end = _common(part, bits, size)
+            if best >= self.coverage * size:
+                start = low + end - _common(part[:end][::-1], back, size)[1]
+                spans.append((-best, -best / size, start, low + end, place["template"]))
+        # Licences share sentences: of notices in one place, the one with most words in common counts.
+        taken: list[tuple[int, int]] = []
+        for _, score, start, end, template in sorted(spans):
+            if all(end <= a or start >= b for a, b in taken):
+                taken.append((start, end))
+                yield template, start, end, -score
 
 
 def licence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -155,7 +153,7 @@ def licence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Places of licence phrases and notices: key, id, template, label, exact, start, end, score.
 
     Texts are lower-cased (A-Z) and cut into words of letters, digits and
-    non-ASCII characters. Their word runs are matched with the templates' runs.
+    non-ASCII characters. Their word runs are joined with the templates' runs.
     Runs that match along one diagonal (place in the text less place in the
     template) vote together. A phrase is found where all its runs lie on one
     diagonal. For notices, diagonals up to ``slack`` words apart are merged,
@@ -165,38 +163,56 @@ def licence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``start`` and ``end`` are words counted from 0, ``end`` not included. ``key``
     identifies equal rows, which are scanned as one. Null and empty texts have
-    no spans.
+    no spans. Only texts with a matching run of a notice are read a second time.
     """
-    table = phrase_runs(docs.sparkSession, PHRASES if phrases is None else phrases)
-    finder = NoticeFinder(NOTICES if notices is None else notices, slack, coverage)
+    phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
+    table = template_runs(docs.sparkSession, phrases, notices)
+    verifier = SpanVerifier(notices, slack, coverage)
 
-    def phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION_BYTES)
         for batch in slices(batches, "text"):
-            runs, edges = windows(*hasher.words(batch.column("text")), _PHRASE_RUN)
-            lists = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(runs.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), lists], ["key", "id", "hashes"])
+            words = hasher.words(batch.column("text"))
+            lists = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(runs.view(np.int64)))
+                     for runs, edges in (windows(*words, size) for size in (_PHRASE_RUN, _NOTICE_RUN))]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), *lists], ["key", "id", "pairs", "fours"])
 
     def notice_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION_BYTES)
-        types = [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.float64()]
+        types = [pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.float64()]
         for batch in slices(batches, "text"):
-            spans = list(finder.found(*hasher.words(batch.column("text"))))
-            rows, *columns = [pa.array(c, t) for c, t in zip(zip(*spans, strict=True) if spans else [[]] * 6, types, strict=True)]
+            words, first = hasher.words(batch.column("text"))
+            spans = [(row, *span) for row, places in enumerate(batch.column("places").to_pylist())
+                     for span in verifier.verified(words[first[row]: first[row + 1]], places)]
+            rows, *columns = [pa.array(c, t) for c, t in zip(zip(*spans, strict=True) if spans else [[]] * 5, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("key").take(rows), batch.column("id").take(rows), *columns],
-                                             ["key", "id", "template", "label", "start", "end", "score"])
+                                             ["key", "id", "template", "start", "end", "score"])
 
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("id"),
                        F.col(text_col).alias("text"))
-    whole = (rows.mapInArrow(phrase_hashes, "key long, id long, hashes array<long>")
-             .select("key", "id", F.posexplode("hashes").alias("at", "hash")).join(F.broadcast(table), "hash")
-             .groupBy("key", "id", "template", "label", "runs", (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"), F.min("at").alias("start"), F.max("at").alias("end"))
-             .where("bit_count(found) = runs")
-             .select("key", "id", "template", "label", F.lit(True).alias("exact"), "start",
-                     (F.col("end") + _PHRASE_RUN).alias("end"), F.lit(1.0).alias("score")))
-    changed = rows.mapInArrow(notice_spans, "key long, id long, template string, label string, start int, end int, score double")
-    return whole.unionByName(changed.withColumn("exact", F.lit(False)).distinct())
+    hits = (rows.mapInArrow(run_hashes, "key long, id long, pairs array<long>, fours array<long>")
+            .select("key", "id", F.size("pairs").alias("n_pairs"), F.posexplode(F.concat("pairs", "fours")).alias("at", "hash"))
+            .join(F.broadcast(table), "hash")
+            .withColumn("at", F.when(F.col("exact"), F.col("at")).otherwise(F.col("at") - F.col("n_pairs"))))
+    votes = staged(
+        hits.groupBy("key", "id", "template", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"), F.min("at").alias("start"), F.max("at").alias("end"))
+        .where("not exact or bit_count(found) = runs"), "diagonals")
+    whole = votes.where("exact").select("key", "id", "template", "label", "exact", "start",
+                                        (F.col("end") + _PHRASE_RUN).alias("end"), F.lit(1.0).alias("score"))
+
+    along = Window.partitionBy("key", "template").orderBy("diagonal")
+    begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > slack, F.lit(True))
+    merged = (votes.where("not exact").select("key", "template", "diagonal", begins.cast("int").alias("begins"))
+              .withColumn("span", F.sum("begins").over(along))
+              .groupBy("key", "template", "span").agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+              .groupBy("key").agg(F.collect_list(F.struct("template", "low", "high")).alias("places")))
+    labels = F.create_map(*(F.lit(x) for pair in notices.items() for x in pair)) if notices else F.lit(None)
+    changed = (rows.join(small_side(staged(merged, "places")), "key").select("key", "id", "text", "places")
+               .mapInArrow(notice_spans, "key long, id long, template string, start int, end int, score double").distinct()
+               .select("key", "id", "template", labels[F.col("template")].alias("label"), F.lit(False).alias("exact"),
+                       "start", "end", "score"))
+    return whole.unionByName(changed)
 
 
 def row_key(id_col: str, text_col: str) -> Column:

@@ -189,6 +189,10 @@ def test_parts_and_edited_notices(spark):
     cases += [("This is free and unencumbered stuff released into the public domain", "unlicense"),
               ("Redistribution and use in source and binary forms, with or without changes, are permitted provided that "
                "the listed conditions are met", "bsd"),
+              ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+               "General Public License as published by the Free Software Foundation", "lgpl"),
+              ("GNU Affero General Public License, Version 3, 19 November 2007", "agpl"),
+              ("Boost Software License, Version 1.0", "boost"),
               ("The software is free of charge and provided to any person in the hope that it is of use", "")]
     rows = [(k, f"Some words before it. {text.upper()}. And some after.") for k, (text, _) in enumerate(cases)]
     got = {r.doc_id: r.labels for r in license_scan.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
