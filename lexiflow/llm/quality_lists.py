@@ -17,12 +17,12 @@ STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 # What rules may test, as SQL over the statistics. A text without words has none of them (null).
 FEATURES = {
-    "chars_per_word": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "repeated_lines": "n_dup_lines / n_words",
-    "repeated_words": "n_repeat_words / n_words",
-    "distinct_words": "n_distinct_words / n_words",
-    "capitals": "n_capitals / word_chars",
+    "chars_per_word": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_words)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "distinct_words": "try_divide(n_distinct_words, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
 }
 
 

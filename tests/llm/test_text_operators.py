@@ -197,3 +197,13 @@ def test_parts_and_edited_notices(spark):
     rows = [(k, f"Some words before it. {text.upper()}. And some after.") for k, (text, _) in enumerate(cases)]
     got = {r.doc_id: r.labels for r in license_scan.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {k: label for k, (_, label) in enumerate(cases)}
+
+
+def test_rules_that_test_a_feature_twice_pass_over_texts_without_words(spark):
+    between = (quality_lists.Test("distinct_words", True, 0.1), quality_lists.Test("distinct_words", False, 0.5))
+    docs = spark.createDataFrame([(1, ""), (2, None), (3, "a b c " * 2 + "d e"), (4, "a b a a b b a b")], "doc_id long, text string")
+    failed = quality_lists.judged(docs, [between])
+    assert [r["kept"] for r in failed.collect()] == [False] * 4
+    judged = quality_lists.judged(docs, [between], min_words=0, repeat_percent=100)
+    assert {r["id"]: r["kept"] for r in judged.select("doc.doc_id", "kept").toDF("id", "kept").collect()} == {
+        1: True, 2: True, 3: True, 4: False}
