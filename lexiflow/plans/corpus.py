@@ -473,13 +473,17 @@ def term_titles(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """The ``n`` most repeated line texts that contain each cloud term: word, rank, text, lines.
 
     Equal texts are counted first, so each is segmented once however often it repeats.
+    They are put in order once and stand as numbers beside their words, so no text is
+    copied for each of its words before the best are known.
     """
     texts = inputs.corpus(spark, base).groupBy("text").agg(F.count(F.lit(1)).alias("lines"))
-    arrays = terms.cloud_term_arrays(texts, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
-                                     keep=("text", "lines"), key="text")
-    rows = arrays.select("text", "lines", F.explode(F.array_distinct("words")).alias("word"))
-    top = ranking.top_n_per_group(rows, ["word"], [F.col("lines").desc(), F.col("text").asc()], n)
-    return top.select("word", "rank", "text", "lines")
+    placed = checkpointed(texts.orderBy(F.col("lines").desc(), F.col("text").asc())
+                          .withColumn("place", F.monotonically_increasing_id()))
+    arrays = terms.cloud_term_arrays(placed, inputs.stop_list(spark, base), inputs.lexicon(spark, base),
+                                     keep=("place",), key="place")
+    rows = arrays.select("place", F.explode(F.array_distinct("words")).alias("word"))
+    top = ranking.top_n_per_group(rows, ["word"], [F.col("place").asc()], n)
+    return top.join(placed, "place").select("word", "rank", "text", "lines")
 
 
 # ---------------------------------------------------------------- corpus profile

@@ -231,3 +231,9 @@ def test_weights_history(spark, sf001):
         expected.append((word, oid, weight, prev, None if prev is None else weight - prev))
         last[word] = weight
     assert rows_of(store.weights_history(spark, sf001)) == sorted(expected, key=repr)
+
+
+def test_term_titles_ranks_numbers_instead_of_texts(spark, sf0001):
+    plan = corpus.term_titles(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    ranked = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Window [" in line]
+    assert ranked and not any("text#" in line for line in ranked)
