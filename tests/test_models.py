@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexiflow.operators import discovery
 from lexiflow.operators.discovery import discover_words
 from lexiflow.operators.vectors import cluster_by_profile, context_vectors, count_vectors, nearest_neighbours, vocabulary
 from lexiflow.plans import corpus, models
+from lexiflow.session import checkpointed
 
 
 def _brute_discovery(texts, dictionary, max_len, min_count, min_cohesion, min_entropy):
@@ -163,3 +165,15 @@ def test_word_vector_neighbours_shape(spark, sf0001):
         assert [e[1] for e in entries] == sorted((e[1] for e in entries), reverse=True)
         assert word not in {e[2] for e in entries}
         assert all(-1.0 - 1e-9 <= e[1] <= 1.0 + 1e-9 for e in entries)
+
+
+def test_word_discovery_saves_no_rare_strings(spark, monkeypatch):
+    # Made-up lines: one word between changing neighbours, and 3,000 characters that occur once.
+    rare = [chr(0x4E00 + i) for i in range(3000)]
+    lines = ["".join(rare[i:i + 100]) for i in range(0, 3000, 100)] + [chr(0x6000 + i) + "龍龜" + chr(0x6100 + i) for i in range(20)]
+    saved = []
+    monkeypatch.setattr(discovery, "checkpointed", lambda df: saved.append(checkpointed(df)) or saved[-1])
+    found = discovery.discover_words(spark.createDataFrame([(t,) for t in lines], "text string"),
+                                     spark.createDataFrame([], "word string"))
+    assert [(r["word"], r["cnt"]) for r in found.collect()] == [("龍龜", 20)]
+    assert max(df.count() for df in saved) <= len(lines)
