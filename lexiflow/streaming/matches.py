@@ -66,7 +66,7 @@ def title_matches(lines: DataFrame, log: DataFrame, lateness_hours: int = 24) ->
 
 
 def start_title_matches(spark: SparkSession, lines_dir: str, log_dir: str, out_dir: str, checkpoint: str,
-                        lateness_hours: int = 24, max_files_per_trigger: int = 1,
+                        lateness_hours: int = 24, max_files_per_trigger: int | None = None,
                         once_available: bool = True) -> StreamingQuery:
     """Match both streams as they arrive; each batch writes its matches below ``{out_dir}/matches``.
 

@@ -105,6 +105,13 @@ def test_station_ingest_drops_redeliveries_across_drops(spark):
     assert [(r["rec_id"], r["reason"]) for r in bad] == [(3, "bad_weight")]
 
 
+def test_many_small_files_make_one_batch(spark):
+    source, out = _folder(spark, "small"), _folder(spark, "small-out")
+    spark.createDataFrame(_corpus_rows(), jobs.CORPUS_SCHEMA).repartition(5).write.parquet(source)
+    query = run_available(jobs.start_late_line_report(spark, source, out, _folder(spark, "ck")))
+    assert query.lastProgress["batchId"] == 0 and query.lastProgress["numInputRows"] == 7
+
+
 def test_message_frequency_exact_for_shuffled_arrivals(spark):
     # Made-up station log stored out of arrival order, with a redelivery and a line arriving 3 days late.
     day = dt.timedelta(days=1)
@@ -131,7 +138,7 @@ def test_station_ingest_equals_batch_in_any_order(spark, odd):
     copies = spark.read.parquet(f"{source}/drop0").limit(300)
     copies.coalesce(1).write.parquet(f"{source}/drop3")
     for _ in range(2):
-        run_available(jobs.start_station_ingest(spark, f"{source}/*", out, checkpoint))
+        run_available(jobs.start_station_ingest(spark, f"{source}/*", out, checkpoint, max_files_per_trigger=1))
     got = jobs.read_ingested(spark, out).select(*jobs.RECORD_COLUMNS)
     assert sorted(map(str, got.collect())) == sorted(map(str, stations.unique_records(spark, odd).collect()))
     bad = jobs.read_ingested(spark, out, "quarantine")

@@ -58,6 +58,7 @@ def test_streams_in_any_order(spark):
     for run, (some_lines, some_log) in enumerate([(lines[:90], log[:20]), (lines[90:100], log[20:150]), (lines[100:], log[150:])]):
         spark.createDataFrame(some_lines, CORPUS_SCHEMA).repartition(2).write.parquet(f"{folder}/lines/{run}")
         spark.createDataFrame(some_log, STATION_SCHEMA).repartition(2).write.parquet(f"{folder}/log/{run}")
-        run_available(matches.start_title_matches(spark, f"{folder}/lines/*", f"{folder}/log/*", f"{folder}/out", f"{folder}/ck"))
+        run_available(matches.start_title_matches(spark, f"{folder}/lines/*", f"{folder}/log/*", f"{folder}/out", f"{folder}/ck",
+                                                  max_files_per_trigger=1))
     assert len(whole) > 100
     assert _rows(matches.read_title_matches(spark, f"{folder}/out")) == whole
