@@ -112,6 +112,13 @@ def test_many_small_files_make_one_batch(spark):
     assert query.lastProgress["batchId"] == 0 and query.lastProgress["numInputRows"] == 7
 
 
+def test_message_frequency_keeps_no_state(spark):
+    source, checkpoint = _folder(spark, "log"), _folder(spark, "ck")
+    spark.createDataFrame([(1, "s.log", "s1::a::1", T0, T0)], jobs.STATION_SCHEMA).write.parquet(source)
+    query = run_available(jobs.start_message_frequency(spark, source, _folder(spark, "msgfreq"), checkpoint))
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_message_frequency_exact_for_shuffled_arrivals(spark):
     # Made-up station log stored out of arrival order, with a redelivery and a line arriving 3 days late.
     day = dt.timedelta(days=1)
