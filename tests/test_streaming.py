@@ -119,6 +119,16 @@ def test_message_frequency_keeps_no_state(spark):
     assert query.lastProgress["stateOperators"] == []
 
 
+def test_seen_ids_are_stored_in_few_files(spark):
+    # A made-up log over 40 days: the files written must not multiply with the days.
+    source, out = _folder(spark, "log"), _folder(spark, "ingest")
+    log = [(i, "s.log", "s1::a::1", T0 + dt.timedelta(days=i), T0 + dt.timedelta(days=i)) for i in range(40)]
+    spark.createDataFrame(log, jobs.STATION_SCHEMA).coalesce(1).write.parquet(source)
+    run_available(jobs.start_station_ingest(spark, source, out, _folder(spark, "ck")))
+    ids = spark.read.parquet(f"{out}/ids")
+    assert ids.count() == 40 and len(ids.inputFiles()) <= 8
+
+
 def test_message_frequency_exact_for_shuffled_arrivals(spark):
     # Made-up station log stored out of arrival order, with a redelivery and a line arriving 3 days late.
     day = dt.timedelta(days=1)
