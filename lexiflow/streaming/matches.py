@@ -1,7 +1,7 @@
 """Live matches between station records and the corpus lines that carried the same title shortly before.
 
 Neither stream has to be in order or keep up with the other. What has arrived is kept in
-files by the day of its event, not in the query's state, and each batch is matched
+files sorted by the day of its event, not in the query's state, and each batch is matched
 with the days that it touches.
 """
 
@@ -20,7 +20,7 @@ from ..sources import records as rec
 from .common import batch_path, file_stream
 from .jobs import CORPUS_SCHEMA, STATION_SCHEMA
 
-_SEEN = "line BOOLEAN, id BIGINT, title STRING, at TIMESTAMP, batch_id BIGINT, day DATE"
+_SEEN = "line BOOLEAN, id BIGINT, title STRING, at TIMESTAMP, day DATE, batch_id BIGINT"
 _MATCHES = "rec_id BIGINT, line_id BIGINT, title STRING, written_at TIMESTAMP, logged_at TIMESTAMP, batch_id BIGINT"
 _HOUR = 3_600_000_000
 
@@ -80,14 +80,15 @@ def start_title_matches(spark: SparkSession, lines_dir: str, log_dir: str, out_d
         days = [r["day"] for r in new.select("day").distinct().collect()]
         near = {day + timedelta(step) for day in days for step in (-1, 0, 1)}
         seen_dir = f"{out_dir}/seen"
-        spark.createDataFrame([], _SEEN).write.mode("ignore").partitionBy("batch_id", "day").parquet(seen_dir)
+        spark.createDataFrame([], _SEEN).write.mode("ignore").partitionBy("batch_id").parquet(seen_dir)
         seen = spark.read.schema(_SEEN).parquet(seen_dir).where((F.col("batch_id") < batch_id) & F.col("day").isin(list(near)))
         old_lines, old_records = seen.where("line"), seen.where("NOT line")
         records = new.where("NOT line").join(old_records.select("id"), "id", "left_anti")
         lines = new.where("line")
         found = _matched(lines.unionByName(old_lines.drop("batch_id")), records).unionByName(_matched(lines, old_records))
         found.write.mode("overwrite").parquet(batch_path(f"{out_dir}/matches", batch_id))
-        (lines.unionByName(records.select(lines.columns)).write.mode("overwrite").partitionBy("day")
+        # Sorted by day, so that later reads of a few days skip most row groups.
+        (lines.unionByName(records.select(lines.columns)).sortWithinPartitions("day").write.mode("overwrite")
          .parquet(batch_path(seen_dir, batch_id)))
 
     events = _events(file_stream(spark, lines_dir, CORPUS_SCHEMA, max_files_per_trigger),
