@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from lexiflow.operators import near_texts as operator
 from lexiflow.operators.near_texts import near_texts
 from lexiflow.plans import stations
 
@@ -47,6 +48,17 @@ def test_a_pair_on_the_threshold_counts(spark):
     assert [round(r["cosine"], 9) for r in rows.collect()] == [0.7]
 
 
+def test_a_short_text_is_not_compared_with_a_long_varied_one(spark):
+    long = "".join(chr(0x4E00 + k) for k in range(3000))
+    texts = spark.createDataFrame([("a", 1, long[:12]), ("a", 2, long[12:]), ("b", 3, long)], "side STRING, no BIGINT, text STRING")
+    filed = operator.indexed_pairs(operator._pairs(texts), 70)
+    a, b = (filed.where(f"side = '{side}'").select("pair", *(filed[c].alias(f"{c}_{side}") for c in filed.columns if c != "pair"))
+            for side in "ab")
+    met = a.join(b, "pair")
+    assert {r["no_a"] for r in met.collect()} == {1, 2}
+    assert {r["no_a"] for r in met.where(operator._may_be_near(70)).collect()} == {2}
+
+
 def test_messages_and_corpus(spark, sf0001):
     demand, supply = ({r["title"]: r for r in df.collect()} for df in stations._titles(spark, sf0001))
     expected = _cosines(demand.keys() - supply.keys(), supply.keys(), 70)
