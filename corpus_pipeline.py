@@ -45,11 +45,12 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids and the digest of the text that they decode to.
 
-    A null text has no tokens and decodes to the empty text.
+    A null text has no tokens and decodes to the empty text. The ids are written before they are
+    decoded, so a task never holds an encoding and a decoding Python process at once.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     coded = bpe.encoded(docs, path).select("doc.doc_id", "doc.source", "doc.lang", "ids")
-    return bpe.decoded(coded, path).select("doc.*", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.decoded(staged(coded, "token-ids"), path).select("doc.*", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
