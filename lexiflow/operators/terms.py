@@ -27,6 +27,16 @@ def term_words(text: Column, lexicon: Lexicon | None = None, punctuation: bool =
     return extract_terms(text, _pattern(lexicon, punctuation))
 
 
+def word_rows(df: DataFrame, keep: Iterable[str], words: Column | str) -> DataFrame:
+    """One row per element of an ARRAY<STRING>: ``keep`` columns and ``word``.
+
+    A plain explode makes Spark filter on the array's size first, which computes
+    the array up to three times. An outer one adds no such filter; the null
+    row it gives for an empty array is dropped afterwards.
+    """
+    return df.select(*keep, F.explode_outer(words).alias("word")).where("word IS NOT NULL")
+
+
 def with_words(lines: DataFrame, lexicon: Lexicon | None, punctuation: bool, out: str = "_w",
                text_col: str = "text", key: str = "line_id") -> DataFrame:
     """Add ``out``, the ARRAY<STRING> of each row's terms.
@@ -44,7 +54,7 @@ def segment_rows(lines: DataFrame, lexicon: Lexicon | None = None, punctuation:
     """One row per term: ``keep`` columns, ``pos`` (INT, 1-based), ``word``, ``tag``."""
     keep = list(keep)
     lines = with_words(lines, lexicon, punctuation, "_w", text_col, key)
-    return (lines.select(*keep, F.posexplode("_w").alias("_p", "word"))
+    return (lines.select(*keep, F.posexplode_outer("_w").alias("_p", "word")).where("word IS NOT NULL")
             .select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), "word",
                     tag_of(F.col("word")).alias("tag")))
 
@@ -96,7 +106,7 @@ def marked_rows(arrays: DataFrame, keep: Iterable[str], words_col: str = "words"
     ordered = arrays.select(*keep, F.array_sort(words_col).alias("_s"))
     placed = F.transform("_s", lambda w, i: F.struct(
         w.alias("word"), F.when(F.get("_s", i - 1) == w, 0).otherwise(1).alias("first")))
-    return ordered.select(*keep, F.inline(placed))
+    return ordered.select(*keep, F.inline_outer(placed)).where("word IS NOT NULL")
 
 
 def cloud_term_rows(lines: DataFrame, stop: StopList, lexicon: Lexicon | None = None,
@@ -110,7 +120,7 @@ def cloud_term_rows(lines: DataFrame, stop: StopList, lexicon: Lexicon | None =
     """
     keep = list(keep)
     lines = with_words(lines, lexicon, False, "_w", text_col, key)
-    rows = lines.select(*keep, F.explode("_w").alias("word"))
+    rows = word_rows(lines, keep, "_w")
     if min_len:
         rows = min_length(rows, min_len)
     return stop.remove_rows(rows)

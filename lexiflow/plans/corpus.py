@@ -65,7 +65,8 @@ def segment_best_path(spark: SparkSession, base: str) -> DataFrame:
 def split_words(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every line split on single ASCII spaces: line_id, pos, word."""
     lines = inputs.corpus(spark, base)
-    return (lines.select("line_id", F.posexplode(java_split(F.col("text"))).alias("_p", "word"))
+    return (lines.select("line_id", F.posexplode_outer(java_split(F.col("text"))).alias("_p", "word"))
+            .where("word IS NOT NULL")
             .select("line_id", (F.col("_p") + 1).cast("int").alias("pos"), "word"))
 
 
@@ -100,7 +101,7 @@ def read_stopwords(spark: SparkSession, base: str) -> DataFrame:
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of every term over the corpus: word, cnt."""
     lines = inputs.corpus(spark, base)
-    words = lines.select(F.explode(terms.term_words(F.col("text"))).alias("word"))
+    words = terms.word_rows(lines, (), terms.term_words(F.col("text")))
     return terms.word_count(words)
 
 
@@ -138,14 +139,14 @@ def normalized_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Word counts after NFKC normalisation, punctuation left out: word, cnt."""
     lines = inputs.corpus(spark, base)
     pattern = term_pattern(punctuation=False)
-    words = lines.select(F.explode(extract_terms(nfkc(F.col("text")), pattern)).alias("word"))
+    words = terms.word_rows(lines, (), extract_terms(nfkc(F.col("text")), pattern))
     return terms.word_count(words)
 
 
 def word_count_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Counts of space-separated tokens, split as ``split_words``: word, cnt."""
     lines = inputs.corpus(spark, base)
-    return terms.word_count(lines.select(F.explode(java_split(F.col("text"))).alias("word")))
+    return terms.word_count(terms.word_rows(lines, (), java_split(F.col("text"))))
 
 
 # ---------------------------------------------------------------- top terms
@@ -368,7 +369,8 @@ def tfidf_keywords(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The ``n`` words most typical of each file by TF-IDF: source_file, rank, word, tf, df, score."""
     n_files = _corpus_files(spark, base)
     rows = _cloud_rows(spark, base, keep=("source_file",))
-    tf = rows.groupBy("source_file", "word").agg(F.count(F.lit(1)).alias("tf"))
+    # Read twice, for the document frequencies and for the scores.
+    tf = checkpointed(rows.groupBy("source_file", "word").agg(F.count(F.lit(1)).alias("tf")))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = (tf.join(df, "word")
               .withColumn("score", F.col("tf") * F.log((F.lit(n_files) + 1) / (F.col("df") + 1))))
@@ -384,7 +386,7 @@ def term_bigrams(spark: SparkSession, base: str, min_count: int = 2) -> DataFram
     n = F.size(w)
     pairs = F.when(n >= 2, F.zip_with(F.slice(w, 1, n - 1), F.slice(w, 2, n - 1),
                                       lambda a, b: F.struct(a.alias("first"), b.alias("second"))))
-    exploded = arrays.select(F.explode(pairs).alias("p")).select("p.first", "p.second")
+    exploded = arrays.select(F.explode_outer(pairs).alias("p")).where("p IS NOT NULL").select("p.first", "p.second")
     return (exploded.groupBy("first", "second").agg(F.count(F.lit(1)).alias("cnt"))
             .where(F.col("cnt") >= min_count))
 
@@ -397,7 +399,7 @@ def cooccurrence_pairs(arrays: DataFrame, window: int = 4, words_col: str = "wor
                                         lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
                .otherwise(F.array().cast("array<struct<a:string,b:string>>"))
                for d in range(1, window + 1)]
-    pairs = arrays.select(F.explode(F.flatten(F.array(*per_gap))).alias("p")).where("p.a <> p.b")
+    pairs = arrays.select(F.explode_outer(F.flatten(F.array(*per_gap))).alias("p")).where("p.a <> p.b")
     return pairs.select(F.least("p.a", "p.b").alias("word_a"), F.greatest("p.a", "p.b").alias("word_b"))
 
 
@@ -526,7 +528,7 @@ def stopword_hit_rate(spark: SparkSession, base: str) -> DataFrame:
 def vocabulary_stats(spark: SparkSession, base: str) -> DataFrame:
     """One row: lines, blank_lines, terms, distinct_terms, cloud_terms, distinct_cloud_terms."""
     lines = inputs.corpus(spark, base)
-    every = terms.word_count(lines.select(F.explode(terms.term_words(F.col("text"))).alias("word")))
+    every = terms.word_count(terms.word_rows(lines, (), terms.term_words(F.col("text"))))
     cloud = terms.word_count(_cloud_rows(spark, base, keep=()))
     parts = [lines.agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(_blank(F.col("text")), 1)).alias("blank_lines")),
              every.agg(F.sum("cnt").alias("terms"), F.count(F.lit(1)).alias("distinct_terms")),

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.tokens import java_split
 from lexiflow.operators import ranking, terms
+from lexiflow.operators.lexicon import Lexicon
 from lexiflow.operators.stoplist import StopList
 from lexiflow.plans import corpus
 
@@ -82,3 +83,11 @@ def test_per_group_top_n_has_no_gaps(spark, sf0001):
         ranks.sort()
         assert [r for r, _, _ in ranks] == list(range(1, len(ranks) + 1))
         assert [x[1:] for x in ranks] == sorted(x[1:] for x in ranks)
+
+
+def test_lines_are_segmented_once(spark):
+    lines = spark.createDataFrame([(1, "月亮 和 sea"), (2, ""), (3, None), (4, "the sea")], "line_id LONG, text STRING")
+    rows = terms.cloud_term_rows(lines, StopList.from_words(spark, ["the"]), Lexicon(["月亮"]))
+    assert sorted((r["line_id"], r["word"]) for r in rows.collect()) == [(1, "sea"), (1, "月亮"), (4, "sea")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
