@@ -10,7 +10,7 @@ from lexiflow.operators.stoplist import StopList
 from lexiflow.plans import inputs, stations
 from lexiflow.session import checkpoint_root
 from lexiflow.streaming import jobs
-from lexiflow.streaming.common import run_available
+from lexiflow.streaming.common import add_counts, run_available, running_counts
 
 T0 = dt.datetime(2026, 10, 1, 0, 0, 0)
 
@@ -54,6 +54,21 @@ def test_word_count_survives_restart(spark):
     assert got == expected
 
 
+def test_word_counts_are_kept_in_files_and_replay_safe(spark):
+    out = _folder(spark, "counts")
+    batches = [["a", "b"], ["b"], ["b", "c"]]
+    for batch_id in (0, 0, 1, 2, 2):
+        add_counts(spark.createDataFrame([(w,) for w in batches[batch_id]], "word STRING"), out, batch_id)
+    assert sorted(tuple(r) for r in running_counts(spark, out).collect()) == [("a", 1), ("b", 3), ("c", 1)]
+
+
+def test_word_count_keeps_no_state(spark):
+    source, out, checkpoint = (_folder(spark, n) for n in ("drops", "wc", "ck"))
+    spark.createDataFrame(_corpus_rows(), jobs.CORPUS_SCHEMA).write.parquet(f"{source}/drop0")
+    query = run_available(jobs.start_word_count(spark, f"{source}/*", out, checkpoint))
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_top_terms_published_after_each_batch(spark):
     out = _folder(spark, "top")
     stop = StopList.from_words(spark, ["the"])
