@@ -1,11 +1,13 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lexiflow.operators.graph import textrank
-from lexiflow.operators.similarity import block_cosine
+from lexiflow.operators.similarity import _block_scorer, block_cosine
 
 
 def _brute(vectors):
@@ -57,6 +59,19 @@ def test_top_n_per_key(vectors, max_keys):
     assert "lonely" not in got
 
 
+def test_a_block_pair_stays_small_in_memory():
+    rng = np.random.default_rng(3)
+    keys, each = 400, 1000
+    block = pd.DataFrame({"k": np.arange(keys), "f": [rng.choice(100_000, each, replace=False) for _ in range(keys)],
+                          "w": [np.ones(each) for _ in range(keys)], "_blk": np.arange(keys) % 2, "_bi": 0, "_bj": 1})
+    tracemalloc.start()
+    found = _block_scorer(5, False)(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * keys
+    assert peak < 250 * keys * each
+
+
 def test_textrank_matches_direct_solution(spark):
     rnd = random.Random(5)
     # A large component, a pair of its own and a node without edges.
