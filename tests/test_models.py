@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators import discovery
 from lexiflow.operators.discovery import discover_words
+from lexiflow.operators.topics import topic_words
 from lexiflow.operators.vectors import cluster_by_profile, context_vectors, count_vectors, nearest_neighbours, vocabulary
 from lexiflow.plans import corpus, models
 from lexiflow.session import checkpointed
@@ -137,6 +138,17 @@ def test_planted_topics_separate(spark):
     assert sorted(map(sorted, found.values())) == [["t0"], ["t1"], ["t2"]]
 
 
+def test_topics_fitted_in_many_blocks_separate(spark):
+    """Made-up documents that each draw on one of two sets of words; one document has no name."""
+    rows = [(f"d{d}" if d else None, f"t{d % 2}w{k}", 3 + (d * k) % 4) for d in range(30) for k in range(10) if (d + k) % 4]
+    found = {}
+    for r in topic_words(spark.createDataFrame(rows, "doc STRING, word STRING, cnt BIGINT"), "doc", 2, 20, 12, cell_edges=60).collect():
+        found.setdefault(r["topic"], {})[r["word"]] = r["weight"]
+    assert all(sum(words.values()) == pytest.approx(1) and len(words) == 20 for words in found.values())
+    heavy = [{w[:2] for w in sorted(words, key=words.get)[-8:]} for words in found.values()]
+    assert sorted(map(sorted, heavy)) == [["t0"], ["t1"]]
+
+
 def test_lda_topics_shape(spark, sf0001):
     topics = models.lda_topics(spark, sf0001, topics=4, top_words=5, iterations=10).collect()
     by_topic = {}
