@@ -1,52 +1,78 @@
 """Graph centrality (TextRank) over a weighted undirected word graph.
 
 Scores solve S(v) = (1 - d) + d * sum over neighbours u of S(u) w(u,v) / W(u),
-with W(u) the total edge weight of u, by power iteration written as joins and
-aggregates: the transition table is built and checkpointed once, and each step
-is one join with the current scores and one sum per target node. Scores are
-checkpointed every few steps, which cuts the lineage and gives a checked point
-to compare against; iteration stops when no score moved by more than ``tol``
-(relative) over those steps. Scores join the transitions by a shuffle, so a
-check's steps run as stages of one job and no score table passes through
-the driver.
+with W(u) the total edge weight of u. Each step passes all scores once along all
+edges, which are held in blocks (see ``blocks``). As the edges are undirected,
+the steps can be extrapolated by Chebyshev's recurrence, which takes about a third
+of the steps of plain power iteration. They stop when one more plain
+step would move no score by more than ``tol`` (relative).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
+from .blocks import CELL_EDGES, BlockGraph
+from .vectors import vocabulary
+
+
+def _along_edges(cell, a, b, w, left, right):
+    return np.bincount(a, w * right[b], len(left)), np.bincount(b, w * left[a], len(right))
+
+
+def _edge_weights(cell, a, b, w, left, right):
+    return np.bincount(a, w, len(left)), np.bincount(b, w, len(right))
 
 
-def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
-             steps_per_check: int = 5, max_checks: int = 200) -> DataFrame:
+def textrank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-6,
+             max_steps: int = 1000, cell_edges: int = CELL_EDGES) -> DataFrame:
     """Scores of every node: ``node``, ``score`` DOUBLE.
 
     ``nodes`` has a column ``node``; ``edges`` has ``a``, ``b``, ``w`` with one
     row per unordered pair of different nodes. A node without edges scores
-    ``1 - damping``. Raises if the scores still move after ``max_checks`` checks.
+    ``1 - damping``. Raises if the scores still move after ``max_steps`` steps.
     """
     base = 1.0 - damping
     edges = checkpointed(edges)
-    directed = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("w").cast("double").alias("w"))
-                .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"),
-                                          F.col("w").cast("double").alias("w"))))
-    totals = checkpointed(directed.groupBy("src").agg(F.sum("w").alias("total")))
-    transitions = checkpointed(directed.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")))
-    scores = totals.select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
-    for _ in range(max_checks):
-        previous = scores
-        for _ in range(steps_per_check):
-            contrib = (transitions.join(scores.withColumnRenamed("node", "src"), "src")
-                       .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("c")))
-            scores = contrib.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"))
-        scores = checkpointed(scores)
-        moved = (scores.join(previous.withColumnRenamed("score", "old"), "node")
-                 .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
-        if moved is None or moved < tol:
+    ids = checkpointed(vocabulary(edges.select(F.explode(F.array("a", "b")).alias("node")), "node"))
+    numbered = (edges.join(ids.select(F.col("node").alias("a"), F.col("id").alias("_a")), "a")
+                .join(ids.select(F.col("node").alias("b"), F.col("id").alias("_b")), "b")
+                .select(F.col("_a").alias("a"), F.col("_b").alias("b"), "w"))
+    graph = BlockGraph(checkpointed(numbered), ids.count(), cell_edges=cell_edges)
+
+    def begin(sent, kept, weight):
+        return 1.0 / weight, np.concatenate([np.ones_like(weight), weight]), [0.0]
+
+    # A block sends each node's score per edge weight, and keeps the scores before and the weights.
+    state, _ = graph.sweep(graph.start(), _edge_weights, begin)
+    omega = 1.0
+    for step in range(max_steps):
+        def update(sent, kept, total, omega=omega):
+            before, weight = kept.reshape(2, -1)
+            score, plain = sent * weight, base + damping * total
+            moved = np.max(np.abs(plain - score) / plain, initial=0.0)
+            return (before + omega * (plain - before)) / weight, np.concatenate([score, weight]), [moved]
+
+        state, moved = graph.sweep(state, _along_edges, update)
+        if moved.max() < tol:
             break
+        omega = 1 / (1 - damping ** 2 / 2) if step == 0 else 1 / (1 - damping ** 2 * omega / 4)
     else:
-        raise RuntimeError(f"scores still move by {moved} after {max_checks * steps_per_check} steps")
-    isolated = nodes.select("node").join(scores, "node", "left_anti").withColumn("score", F.lit(base))
+        raise RuntimeError(f"scores still move by {moved.max()} after {max_steps} steps")
+    blocks = graph.blocks
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                score = np.frombuffer(r.sent) * np.frombuffer(r.kept).reshape(2, -1)[1]
+                yield pd.DataFrame({"id": np.arange(len(score)) * blocks + r.block, "score": score})
+
+    scores = state.mapInPandas(scored, "id BIGINT, score DOUBLE").join(ids, "id").select("node", "score")
+    isolated = nodes.select("node").join(ids, "node", "left_anti").withColumn("score", F.lit(base))
     return scores.unionByName(isolated)
