segment_best_path: keep lines whole until they are cut

Symptom: on 0.07 GB of tables (1.4 million lines) the query shuffled 685 MB, about ten times what it read.
Evidence: every term was a row of its own, punctuation included. Those rows were shuffled to meet the cut of their Han run, and once more to be numbered within their line. Distinct runs took two further shuffles.
Fix: a line's terms stay in one array. The dictionary words found in a line are joined to it once, and the cut returns all of its terms in order.
Effect: at 1 GB of input CPU 1773 -> 1576 s, shuffle 6.61 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 9035 -> 7960 s, shuffle 38.01 -> 13.15 GB, spill 0.28 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 43 -> 63 s, peak JVM execution memory of a task 990 -> 235 MB; with hot keys, at 1 GB of input CPU 1857 -> 1287 s, shuffle 6.61 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -9,9 +9,10 @@ longest-word-first matching gets wrong, where a long word takes a character that
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.segment import tag_of, term_pattern
@@ -55,43 +56,60 @@ def cheapest_cut(run: str, words: list[list[int]], unknown: int) -> list[str]:
     return cuts
 
 
-def best_cuts(runs: DataFrame, costs: DataFrame, unknown: int) -> DataFrame:
-    """Cut distinct runs (column ``run``): run, cuts ARRAY<STRING>.
+def cut_line(pieces: list[str], runs: list[bool], found: list[int], unknown: int) -> list[str]:
+    """The terms of a line: its ``pieces`` in order, those that are ``runs`` cut along their cheapest way.
 
-    The words of a run are found by a join with the dictionary, which may have any size.
+    ``found`` holds piece, start, length and cost of each dictionary word in the line, one after another.
     """
+    words: dict[int, list[list[int]]] = {}
+    for piece, *word in batched(found, 4):
+        words.setdefault(piece, []).append(word)
+    terms = []
+    for at, (piece, run) in enumerate(zip(pieces, runs, strict=True)):
+        terms += cheapest_cut(piece, words.get(at, []), unknown) if run else [piece]
+    return terms
+
+
+def _lists(column: pa.ListArray) -> Iterator[list]:
+    """The lists of a column, empty for null. All values are converted at once, which is much faster than list by list."""
+    values = iter(column.flatten().to_numpy(zero_copy_only=False).tolist())
+    return (list(islice(values, size or 0)) for size in column.value_lengths().to_pylist())
+
+
+def best_cuts(lines: DataFrame, costs: DataFrame, unknown: int) -> DataFrame:
+    """Cut the Han runs of every line: the columns of ``lines``, with ``pieces`` replaced by ``words`` ARRAY<STRING>.
+
+    ``lines`` has a unique ``row`` and the line's ``pieces``, Han runs being whole. The words of
+    a line are found by a join with the dictionary, which may have any size.
+    """
+    def is_run(piece):
+        return piece.rlike(r"^\p{IsHan}{2,}")
+
     longest = costs.agg(F.max(F.length("word"))).first()[0] or 1
-    # Rows of the lattice carry a number, not the run, which may be long.
-    runs = checkpointed(runs.select("run", F.monotonically_increasing_id().alias("no")))
+    runs = lines.select("row", F.posexplode("pieces").alias("piece", "run")).where(is_run(F.col("run")))
     windows = F.transform(F.sequence(F.lit(1), F.length("run")), lambda i: F.col("run").substr(i, F.lit(longest)))
-    starts = runs.select("no", F.posexplode(windows).alias("start", "window"))
-    parts = starts.select("no", "start", "window", F.explode(F.sequence(F.lit(1), F.length("window"))).alias("size"))
-    found = (parts.select("no", "start", "size", F.col("window").substr(F.lit(1), F.col("size")).alias("word")).join(costs, "word")
-             .groupBy("no").agg(F.collect_list(F.array("start", "size", "cost")).alias("words")))
+    starts = runs.select("row", "piece", F.posexplode(windows).alias("start", "window"))
+    parts = starts.select("row", "piece", "start", "window", F.explode(F.sequence(F.lit(1), F.length("window"))).alias("size"))
+    found = (parts.select("row", "piece", "start", "size", F.col("window").substr(F.lit(1), F.col("size")).alias("word"))
+             .join(costs, "word").groupBy("row").agg(F.flatten(F.collect_list(F.array("piece", "start", "size", "cost"))).alias("found")))
 
     @F.arrow_udf("array<string>")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, words in batches:
-            yield pa.array([cheapest_cut(run, own or [], unknown)
-                            for run, own in zip(texts.to_pylist(), words.to_pylist(), strict=True)], pa.list_(pa.string()))
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([cut_line(*line, unknown) for line in zip(*map(_lists, batch), strict=True)], pa.list_(pa.string()))
 
-    return runs.join(found, "no", "left").select("run", cut("run", "words").alias("cuts"))
+    return (lines.join(found, "row", "left").withColumn("words", cut("pieces", F.transform("pieces", is_run), "found"))
+            .drop("pieces", "found"))
 
 
 def best_path_rows(lines: DataFrame, entries: DataFrame, text_col: str = "text", key: str = "line_id") -> DataFrame:
     """Terms of every line, Han runs cut along the cheapest path: ``key``, pos (INT, 1-based), word, tag.
 
-    Each distinct run is cut once, however often it occurs. ``key`` need not be unique.
+    Lines stay whole until they are cut, so no term is moved on its own. ``key`` need not be unique.
     """
     costs, unknown = word_costs(entries)
     pattern = term_pattern(r"\p{IsHan}+")
-    numbered = lines.select(F.col(key).alias("key"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    pieces = checkpointed(numbered.select("key", "row", F.posexplode(
-        F.regexp_extract_all(F.lower("text"), F.lit(pattern), F.lit(0))).alias("piece", "run")))
-    runs = pieces.where(F.col("run").rlike(r"^\p{IsHan}{2,}")).select("run").distinct()
-    cut = pieces.join(best_cuts(runs, costs, unknown), "run", "left").withColumn("cuts", F.coalesce("cuts", F.array("run")))
-    earlier = Window.partitionBy("row").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    return (cut.withColumn("before", F.coalesce(F.sum(F.size("cuts")).over(earlier), F.lit(0)))
-            .select("key", "before", F.posexplode("cuts").alias("at", "word"))
-            .select(F.col("key").alias(key), (F.col("before") + F.col("at") + 1).cast("int").alias("pos"), "word",
-                    tag_of(F.col("word")).alias("tag")))
+    pieces = checkpointed(lines.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(
+        F.lower(text_col), F.lit(pattern), F.lit(0)).alias("pieces")).where(F.size("pieces") > 0))
+    return (best_cuts(pieces, costs, unknown).select("key", F.posexplode_outer("words").alias("at", "word"))
+            .select(F.col("key").alias(key), (F.col("at") + 1).cast("int").alias("pos"), "word", tag_of(F.col("word")).alias("tag")))

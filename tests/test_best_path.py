@@ -59,3 +59,16 @@ def test_long_run_and_empty_dictionary(spark, odd):
     rows = lambda df: sorted(map(tuple, df.collect()))
     none = spark.createDataFrame([], ENTRIES)
     assert rows(best_path_rows(inputs.corpus(spark, odd), none)) == rows(corpus.segment(spark, odd))
+
+
+def test_lines_stay_whole_until_cut(spark):
+    entries = spark.createDataFrame([("研究", 9), ("生命", 9)], ENTRIES)
+    lines = spark.createDataFrame([(1, "研究 生命5〇一"), (1, "研究 生命5〇一"), (None, "生命力ab"), (None, "研"), (2, " ")],
+                                  "line_id BIGINT, text STRING")
+    found = best_path_rows(lines, entries)
+    # Rows that share a key, or have none, are numbered one by one.
+    assert sorted(map(tuple, found.select("line_id", "pos", "word").collect()), key=repr) == sorted(
+        2 * [(1, 1, "研究"), (1, 2, "生命"), (1, 3, "5〇"), (1, 4, "一")]
+        + [(None, 1, "生命"), (None, 2, "力"), (None, 3, "ab"), (None, 1, "研")], key=repr)
+    # Terms come out of the last step in place, not sorted back into their lines.
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
