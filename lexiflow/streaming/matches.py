@@ -34,14 +34,16 @@ def _events(lines: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _titled(events: DataFrame, lateness_hours: int) -> DataFrame:
-    """Timely lines and valid records with a title: line, id, title, at, day. Redelivered records are there once."""
+    """Timely lines and valid records: line, id, title, at, day. Redelivered records are there once.
+
+    Titles can be empty. A filter on them here would compute every title twice, before the filter and after it.
+    """
     late = F.unix_micros("arrived") - F.unix_micros("at") > lateness_hours * _HOUR
     timely = events.where("at IS NOT NULL").where(~F.coalesce(late, F.lit(False)))
     lines = timely.where("line").select("line", "id", "text", "at")
     records = rec.read_records(rec.unique_deliveries(timely.where("NOT line")), on_error="drop", line_col="text",
                                keep=("line", "id", "at")).select("line", "id", F.col("msg").alias("text"), "at")
-    return (lines.unionByName(records).select("line", "id", title_of(F.col("text")).alias("title"), "at", utc_day(F.col("at")).alias("day"))
-            .where("title <> ''"))
+    return lines.unionByName(records).select("line", "id", title_of(F.col("text")).alias("title"), "at", utc_day(F.col("at")).alias("day"))
 
 
 def _matched(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def _matched(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 def title_matches(lines: DataFrame, log: DataFrame, lateness_hours: int = 24) -> DataFrame:
     """Matches over whole tables: rec_id, line_id, title, written_at, logged_at."""
-    events = _titled(_events(lines, log), lateness_hours)
+    events = _titled(_events(lines, log), lateness_hours).where("title <> ''")
     return _matched(events.where("line"), events.where("NOT line"))
 
 
@@ -76,14 +78,14 @@ def start_title_matches(spark: SparkSession, lines_dir: str, log_dir: str, out_d
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = checkpointed(_titled(batch, lateness_hours))
+        new = checkpointed(_titled(batch, lateness_hours)).where("title <> ''")
         days = [r["day"] for r in new.select("day").distinct().collect()]
         near = {day + timedelta(step) for day in days for step in (-1, 0, 1)}
         seen_dir = f"{out_dir}/seen"
         spark.createDataFrame([], _SEEN).write.mode("ignore").partitionBy("batch_id").parquet(seen_dir)
         seen = spark.read.schema(_SEEN).parquet(seen_dir).where((F.col("batch_id") < batch_id) & F.col("day").isin(list(near)))
         old_lines, old_records = seen.where("line"), seen.where("NOT line")
-        records = new.where("NOT line").join(old_records.select("id"), "id", "left_anti")
+        records = checkpointed(new.where("NOT line").join(old_records.select("id"), "id", "left_anti"))
         lines = new.where("line")
         found = _matched(lines.unionByName(old_lines.drop("batch_id")), records).unionByName(_matched(lines, old_records))
         found.write.mode("overwrite").parquet(batch_path(f"{out_dir}/matches", batch_id))

@@ -62,3 +62,25 @@ def test_streams_in_any_order(spark):
                                                   max_files_per_trigger=1))
     assert len(whole) > 100
     assert _rows(matches.read_title_matches(spark, f"{folder}/out")) == whole
+
+
+def test_repeated_lines_and_missing_texts(spark):
+    # Made-up rows: a line that is there twice, lines and records without text or title.
+    at = dt.datetime(2026, 10, 1, 22)
+    lines = spark.createDataFrame([(k, "f", k, text, "x", at, at) for k, text in enumerate(["a", None, "!", ""])]
+                                  + [(0, "f", 0, "a", "x", at, at)], CORPUS_SCHEMA)
+    log = spark.createDataFrame([(k, "f", line, at, at) for k, line in enumerate(["s::A::1", None, "s::?::1", "s::::1", "s::A::1"])]
+                                + [(0, "f", "s::A::1", at, at)], STATION_SCHEMA)
+    folder = f"{checkpoint_root(spark)}/test-matches-{uuid.uuid4().hex[:8]}"
+    lines.write.parquet(f"{folder}/lines/0")
+    log.write.parquet(f"{folder}/log/0")
+    run_available(matches.start_title_matches(spark, f"{folder}/lines/*", f"{folder}/log/*", f"{folder}/out", f"{folder}/ck"))
+    expected = [(0, 0, "a", at, at)] * 2 + [(4, 0, "a", at, at)] * 2
+    assert _rows(matches.read_title_matches(spark, f"{folder}/out")) == _rows(matches.title_matches(lines, log)) == expected
+
+
+def test_titles_are_computed_once(spark, sf001):
+    events = matches._events(inputs.corpus(spark, sf001), inputs.station_log(spark, sf001))
+    plan = matches._titled(events, 24)._jdf.queryExecution().optimizedPlan().toString()
+    # One step for lines and one for records.
+    assert plan.count("ArrowEvalPython") == 2
