@@ -65,3 +65,35 @@ def test_empty_corpus(spark, state):
     stop = inputs.StopList.from_table(spark.createDataFrame([], "entry STRING"), "entry")
     assert daily_counts.update_daily_counts(empty, stop, Lexicon.empty(), state) == 0
     assert daily_counts.read_daily_counts(spark, state).collect() == []
+
+
+def test_new_lines_are_read_once(spark, state):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    lines = spark.range(20).select(F.col("id").alias("line_id"), seen(F.concat(F.lit("word"), "id")).alias("text"),
+                                   F.to_timestamp(F.lit("2026-10-01 12:00:00")).alias("written_at"),
+                                   F.to_timestamp(F.lit("2026-10-01 12:00:00")).alias("ingested_at"))
+    stop = inputs.StopList.from_table(spark.createDataFrame([], "entry STRING"), "entry")
+    assert daily_counts.update_daily_counts(lines, stop, Lexicon.empty(), state) == 20
+    assert read.value == 20
+
+
+@pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "Pacific/Pago_Pago"])
+def test_days_of_arrival_in_any_time_zone(spark, state, zone):
+    times = ["1900-01-01T00:00:00Z", "2026-10-01T00:00:00Z", "2026-10-02T23:59:59.999999Z", None, "9999-12-31T12:00:00Z"]
+    frame = lambda some: spark.createDataFrame([(k, "word", t) for k, t in enumerate(times) if k in some], "line_id BIGINT, text STRING, t STRING").select(
+        "line_id", "text", F.to_timestamp(F.lit("2026-10-01T12:00:00Z")).alias("written_at"), F.col("t").cast("timestamp").alias("ingested_at"))
+    stop = inputs.StopList.from_table(spark.createDataFrame([], "entry STRING"), "entry")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        counted = [daily_counts.update_daily_counts(frame(some), stop, Lexicon.empty(), state) for some in ([1, 2], [1, 2, 3], range(5))]
+        assert counted == [2, 1, 2]
+        assert [r["cnt"] for r in daily_counts.read_daily_counts(spark, state).collect()] == [5]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
